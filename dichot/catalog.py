@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dichot.operators import cleaning, gaussian, logistic, metrics, models, scoring, splits, training
+from dichot.operators import cleaning, gaussian, logistic, metrics, models, profiling, scoring, splits, traces, training
 from dichot.operators.kernels import KernelModel, logistic_sums, unpack_triu
 from dichot.session import default_parallelism, reliable_checkpoint
+from dichot.sources import csv_lines
 from dichot.sources.tables import Tables
 
 # ---------------------------------------------------------------- shared inputs
@@ -40,7 +41,7 @@ def _head_train(spark: SparkSession, base: str, rounding: str = "floor") -> Data
     """Checkpointed training rows of the head split: dataset_id, row_id, train_pos, features, label, t."""
     split = splits.with_head_split(_labelled(spark, base), rounding)
     train = split.where(~F.col("is_test")).select("dataset_id", "row_id", "train_pos", "features", "label", "t")
-    return reliable_checkpoint(_spread(train))
+    return reliable_checkpoint(_spread(train), cache=True)
 
 
 # ---------------------------------------------------------------- cleaning and tables
@@ -359,3 +360,76 @@ def logistic_hessian(spark: SparkSession, base: str) -> DataFrame:
         h = unpack_triu(vec[1 + k:], k) + m.extra["alpha"] * np.eye(k)
         rows.extend((m.extra["model_id"], i, j, float(h[i, j])) for i in range(k) for j in range(k))
     return spark.createDataFrame(rows, "model_id long, i int, j int, value double")
+
+
+# ---------------------------------------------------------------- traces
+
+
+def weight_change(spark: SparkSession, base: str) -> DataFrame:
+    return traces.weight_change(Tables(spark, base).fit_traces)
+
+
+def mean_elapsed(spark: SparkSession, base: str) -> DataFrame:
+    return traces.mean_elapsed(Tables(spark, base).fit_traces)
+
+
+def trace_gaps(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return traces.trace_gaps(t.fit_traces, t.models)
+
+
+def convergence_curve(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return traces.convergence_curve(t.fit_traces, t.models, t.datasets, _test_rows(spark, base))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def table_shape(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return profiling.table_shape(t.feature_rows, t.datasets)
+
+
+def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return profiling.data_quality_report(t.feature_rows, t.label_rows, t.datasets)
+
+
+def late_arrivals_report(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.late_arrivals_report(Tables(spark, base).feature_rows)
+
+
+def label_flip_report(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.label_flip_report(Tables(spark, base).label_rows)
+
+
+def feature_profile(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.feature_profile(Tables(spark, base).feature_rows)
+
+
+def approx_feature_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.approx_feature_quantiles(_clean(spark, base))
+
+
+def approx_distinct_samples(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.approx_distinct_samples(Tables(spark, base).feature_rows)
+
+
+# ---------------------------------------------------------------- delivered CSV files
+
+
+def read_features(spark: SparkSession, base: str) -> DataFrame:
+    return csv_lines.read_features(Tables(spark, base).raw_lines)
+
+
+def read_labels(spark: SparkSession, base: str) -> DataFrame:
+    return csv_lines.read_labels(Tables(spark, base).raw_lines)
+
+
+def ingest_csv_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return csv_lines.ingest_csv_pairs(Tables(spark, base).raw_lines)
+
+
+def raw_file_report(spark: SparkSession, base: str) -> DataFrame:
+    return csv_lines.raw_file_report(Tables(spark, base).raw_lines)

@@ -93,8 +93,14 @@ def _by_key(models: list[KernelModel]) -> dict[tuple, list[KernelModel]]:
     return dict(grouped)
 
 
-def _run(df: DataFrame, key_cols: list[str], extra_cols: list[str], fold, models: list[KernelModel]) -> DataFrame:
-    """mapInArrow with ``fold(batch, rows_by_key, acc, models_by_key)``, merged by (model, slot)."""
+def _run(df: DataFrame, key_cols: list[str], extra_cols: list[str], fold, models: list[KernelModel], slots: int) -> dict[int, np.ndarray]:
+    """Fold every partition with ``fold(batch, rows_by_key, acc, models_by_key)`` and merge.
+
+    When partitions x slots is within :data:`DRIVER_SLOT_BUDGET`, the partials
+    are summed on the driver (one stage per pass, which matters for fits that
+    make thousands of passes); otherwise they are merged on the cluster by
+    ``groupBy(model, slot)`` first.
+    """
     by_key = _by_key(models)
 
     def per_partition(batches):
@@ -108,16 +114,18 @@ def _run(df: DataFrame, key_cols: list[str], extra_cols: list[str], fold, models
 
     cols = list(dict.fromkeys(key_cols + extra_cols))
     partials = df.select(*cols).mapInArrow(per_partition, PARTIAL_SCHEMA)
-    return partials.groupBy("model", "slot").agg(F.sum("value").alias("value"))
+    if df.rdd.getNumPartitions() * slots <= DRIVER_SLOT_BUDGET:
+        return collect_slots(partials)
+    return collect_slots(partials.groupBy("model", "slot").agg(F.sum("value").alias("value")))
 
 
 def collect_slots(merged: DataFrame) -> dict[int, np.ndarray]:
-    """Bring merged long-form totals to the driver as one vector per model."""
+    """Bring long-form totals to the driver as one vector per model (summing repeats)."""
     pdf = merged.toPandas()
     out: dict[int, np.ndarray] = {}
     if pdf.empty:
         return out
-    pdf = pdf.sort_values(["model", "slot"])
+    pdf = pdf.groupby(["model", "slot"], as_index=False)["value"].sum()
     for idx, part in pdf.groupby("model", sort=False):
         vec = np.zeros(int(part["slot"].max()) + 1)
         vec[part["slot"].to_numpy()] = part["value"].to_numpy()
@@ -209,8 +217,7 @@ def moment_sums(
 
     out: dict[int, np.ndarray] = {}
     for wave in waves(models, size):
-        part = _run(df, key_cols, extra, fold, wave)
-        out.update(collect_slots(part))
+        out.update(_run(df, key_cols, extra, fold, wave, sum(size(m) for m in wave)))
     return out
 
 
@@ -264,8 +271,7 @@ def logistic_sums(
 
     out: dict[int, np.ndarray] = {}
     for wave in waves(models, size):
-        part = _run(df, key_cols, extra, fold, wave)
-        out.update(collect_slots(part))
+        out.update(_run(df, key_cols, extra, fold, wave, sum(size(m) for m in wave)))
     return out
 
 
@@ -319,8 +325,10 @@ def score_counts(
                 )
                 acc[m.idx] = acc[m.idx] + vec if m.idx in acc else vec
 
+    def size(m: KernelModel) -> int:
+        return 4
+
     out: dict[int, np.ndarray] = {}
-    for wave in waves(models, lambda m: 4):
-        part = _run(df, key_cols, extra, fold, wave)
-        out.update(collect_slots(part))
+    for wave in waves(models, size):
+        out.update(_run(df, key_cols, extra, fold, wave, sum(size(m) for m in wave)))
     return out

@@ -242,3 +242,4 @@ def sgd_fold(batches: DataFrame, alpha_col: str, bias_col: str, keep_all: bool =
 
     cols = ["fit", "step", "row_id", "features", "label", alpha_col, bias_col]
     return batches.select(*cols).groupBy("fit").applyInPandas(fold, SGD_TRACE_SCHEMA)
+

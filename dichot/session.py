@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -48,7 +49,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
+def reliable_checkpoint(df: DataFrame, cache: bool = False) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
     Iterative fits scan their training rows many times; checkpointing once
@@ -56,7 +57,13 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     re-read from shared storage instead of recomputed from the raw tables.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    saved = df.checkpoint(eager=True)
+    if cache:
+        # Memory copy for fits that scan the rows many times; a lost block is
+        # re-read from the checkpoint files, not recomputed from the sources.
+        saved = saved.persist(StorageLevel.MEMORY_AND_DISK)
+        saved.count()
+    return saved
 
 
 def default_parallelism(spark: SparkSession) -> int:
