@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dichot.plans import experiments, jobs
 from dichot.operators import cleaning, gaussian, logistic, metrics, models, profiling, scoring, splits, traces, training
 from dichot.operators.kernels import KernelModel, logistic_sums, unpack_triu
 from dichot.session import default_parallelism, reliable_checkpoint
@@ -433,3 +434,62 @@ def ingest_csv_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def raw_file_report(spark: SparkSession, base: str) -> DataFrame:
     return csv_lines.raw_file_report(Tables(spark, base).raw_lines)
+
+
+# ---------------------------------------------------------------- experiments
+
+
+def _experiment_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    ls = reliable_checkpoint(_spread(_labelled(spark, base)))
+    return ls, Tables(spark, base).experiments
+
+
+def repeated_holdout(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.repeated_holdout(*_experiment_inputs(spark, base))
+
+
+def learning_curve_gaussian(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.learning_curve_gaussian(*_experiment_inputs(spark, base))
+
+
+def learning_curve_logistic(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.learning_curve_logistic(*_experiment_inputs(spark, base))
+
+
+def compare_classifiers(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.compare_classifiers(*_experiment_inputs(spark, base))
+
+
+def compare_solvers(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.compare_solvers(*_experiment_inputs(spark, base))
+
+
+def batch_size_sweep(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.batch_size_sweep(*_experiment_inputs(spark, base))
+
+
+def run_experiments(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Run all registered experiments into ``out_dir`` (a fresh folder under the checkpoint folder by default)."""
+    ls, exps = _experiment_inputs(spark, base)
+    return experiments.run_experiments(ls, exps, out_dir or experiments.fresh_results_dir(spark))
+
+
+# ---------------------------------------------------------------- production jobs
+
+
+def score_feature_rows_batch(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return jobs.score_with_production(_clean(spark, base), t.models, t.datasets)
+
+
+def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.approx_quantiles(score_feature_rows_batch(spark, base), "dataset_id", "probability")
+
+
+def retrain_and_register(spark: SparkSession, base: str, registry_path: str | None = None) -> DataFrame:
+    """Refit both classifiers on all labelled rows; register them when ``registry_path`` is given."""
+    ls = reliable_checkpoint(_spread(_labelled(spark, base)), cache=True)
+    fitted = jobs.retrain(ls)
+    if registry_path is not None:
+        jobs.register(fitted, registry_path)
+    return fitted.select("dataset_id", "family", "n", "weights", "updates")

@@ -77,7 +77,10 @@ def params_from_moments(m: Moments, ridge: float = RIDGE) -> GaussianParams:
     n0 = n - n1
     d = len(m.shift)
     mean_c = m.sum / n
-    cov = (m.gram - n * np.outer(mean_c, mean_c)) / (n - 1) + ridge * np.eye(d)
+    if n >= 2:
+        cov = (m.gram - n * np.outer(mean_c, mean_c)) / (n - 1) + ridge * np.eye(d)
+    else:
+        cov = np.full((d, d), np.nan)
     mean1 = m.sum1 / n1 + m.shift if n1 > 0 else None
     mean0 = (m.sum - m.sum1) / n0 + m.shift if n0 > 0 else None
     if mean0 is None or mean1 is None:

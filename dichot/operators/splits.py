@@ -158,7 +158,7 @@ def batch_positions(seed: pd.Series, key: pd.Series, step: pd.Series, t: pd.Seri
     return pd.Series(out)
 
 
-def batch_plan(sizes: DataFrame, key: str, seed: int | Column, steps: int, batch: int | Column) -> DataFrame:
+def batch_plan(sizes: DataFrame, key: str, seed: int | Column, steps: int | Column, batch: int | Column) -> DataFrame:
     """(key, step, pos): the positions of each step's batch, one row each.
 
     ``sizes`` holds one row per key with ``t``, the number of rows to draw
@@ -166,15 +166,15 @@ def batch_plan(sizes: DataFrame, key: str, seed: int | Column, steps: int, batch
     """
     seed_c = seed if isinstance(seed, Column) else F.lit(int(seed)).cast("long")
     batch_c = batch if isinstance(batch, Column) else F.lit(int(batch))
-    per_step = sizes.select(
+    steps_c = steps if isinstance(steps, Column) else F.lit(int(steps))
+    per_step = sizes.where(steps_c > 0).select(
         key, "t", seed_c.alias("_seed"), batch_c.alias("_b"),
-        F.explode(F.sequence(F.lit(0), F.lit(int(steps) - 1))).alias("step"),
+        F.explode(F.sequence(F.lit(0), steps_c - F.lit(1))).alias("step"),
     )
-    with_pos = per_step.select(
+    return per_step.select(
         key, "step",
         F.explode(batch_positions(F.col("_seed"), F.col(key).cast("long"), F.col("step").cast("long"), F.col("t"), F.col("_b").cast("long"))).alias("pos"),
     )
-    return with_pos
 
 
 def sample_batches(ls: DataFrame, seed: int = 11, steps: int = 501, batch: int = 10, rounding: str = "floor") -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import zipfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -74,3 +76,26 @@ def default_parallelism(spark: SparkSession) -> int:
         shuffle = 0
     return max(shuffle, spark.sparkContext.defaultParallelism, 1)
 
+
+
+def ensure_package_on_workers(spark: SparkSession) -> None:
+    """Ship this package to the Python workers once per Spark context.
+
+    Operators run NumPy kernels and pandas UDFs defined in this package, so
+    the workers must import it even when it is not installed on the
+    executors; ``addPyFile`` distributes a zip of the package with the job.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_dichot_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package)
+    archive = os.path.join(tempfile.mkdtemp(prefix="dichot-pkg-"), "dichot.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    sc._dichot_shipped = True

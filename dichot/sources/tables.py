@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dichot.session import ensure_package_on_workers
+
 TABLE_COLUMNS = {
     "datasets": ["dataset_id", "name", "kind", "width", "description", "registered_at"],
     "feature_rows": [
@@ -43,6 +45,7 @@ class Tables:
     """Lazy access to the tables under one base folder."""
 
     def __init__(self, spark: SparkSession, base: str):
+        ensure_package_on_workers(spark)
         self.spark = spark
         self.base = base
 
