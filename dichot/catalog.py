@@ -335,7 +335,7 @@ def _current_logistic_sums(spark: SparkSession, base: str, hessian: bool):
     ls = reliable_checkpoint(_spread(_labelled(spark, base).select("dataset_id", "row_id", "features", "label")))
     kms = [
         KernelModel(i, (int(r["dataset_id"]),), weights=np.array(r["weights"], dtype=float), bias=float(r["bias"]),
-                    extra={"model_id": int(r["model_id"]), "alpha": float(r["alpha"] or 0.0)})
+                    extra={"model_id": int(r["model_id"]), "alpha": None if r["alpha"] is None else float(r["alpha"])})
         for i, r in enumerate(cur)
     ]
     return kms, logistic_sums(ls, kms, ["dataset_id"], hessian=hessian)
@@ -347,8 +347,9 @@ def logistic_gradient(spark: SparkSession, base: str) -> DataFrame:
     for m in kms:
         k = len(m.weights)
         vec = sums.get(m.idx, np.zeros(1 + k))
-        g = vec[1:1 + k] + m.extra["alpha"] * m.weights
-        rows.extend((m.extra["model_id"], i, float(g[i])) for i in range(k))
+        alpha = m.extra["alpha"]
+        g = vec[1:1 + k] + (alpha if alpha is not None else np.nan) * m.weights
+        rows.extend((m.extra["model_id"], i, None if alpha is None else float(g[i])) for i in range(k))
     return spark.createDataFrame(rows, "model_id long, term int, value double")
 
 
@@ -358,8 +359,11 @@ def logistic_hessian(spark: SparkSession, base: str) -> DataFrame:
     for m in kms:
         k = len(m.weights)
         vec = sums.get(m.idx, np.zeros(1 + k + k * (k + 1) // 2))
-        h = unpack_triu(vec[1 + k:], k) + m.extra["alpha"] * np.eye(k)
-        rows.extend((m.extra["model_id"], i, j, float(h[i, j])) for i in range(k) for j in range(k))
+        alpha = m.extra["alpha"]
+        h = unpack_triu(vec[1 + k:], k) + (0.0 if alpha is None else alpha) * np.eye(k)
+        rows.extend(
+            (m.extra["model_id"], i, j, None if alpha is None and i == j else float(h[i, j])) for i in range(k) for j in range(k)
+        )
     return spark.createDataFrame(rows, "model_id long, i int, j int, value double")
 
 
