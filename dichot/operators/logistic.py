@@ -80,6 +80,119 @@ def new_states(models: list[KernelModel], alpha_of) -> list[FitState]:
     return states
 
 
+LOCAL_FIT_MAX_VALUES = 4_000_000
+"""Largest rows x (d + 1) of one row group (all rows of one key) that is fitted
+inside a single task: about 32 MB of doubles. Groups above it are fitted by
+distributed passes, one per update."""
+
+
+def _sums_of(design: np.ndarray, t: np.ndarray, w: np.ndarray, hessian: bool) -> np.ndarray:
+    """The kernel's slots for one model over its whole row set: n, gradient sum, Hessian triangle."""
+    p = _sigmoid(design @ w)
+    parts = [np.array([len(design)], dtype=float), design.T @ (p - t)]
+    if hessian:
+        wgt = p * (1.0 - p)
+        parts.append(((design * wgt[:, None]).T @ design)[np.triu_indices(design.shape[1])])
+    return np.concatenate(parts)
+
+
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore", invalid="ignore"):
+        return 1.0 / (1.0 + np.exp(-z))
+
+
+LOCAL_FIT_SCHEMA = (
+    "model int, step int, elapsed_s double, weights array<double>, final boolean, "
+    "updates int, converged boolean, n_rows long"
+)
+
+
+def _local_groups(train: DataFrame, live: list[FitState], key_cols: list[str]) -> set[tuple]:
+    """Keys whose whole row group, times the model width, is within :data:`LOCAL_FIT_MAX_VALUES`."""
+    width: dict[tuple, int] = {}
+    for s in live:
+        key = tuple(int(k) for k in s.model.key)
+        width[key] = max(width.get(key, 0), len(s.model.weights))
+    counts = train.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n")).collect()
+    small = set()
+    for r in counts:
+        key = tuple(int(r[c]) for c in key_cols)
+        if key in width and int(r["_n"]) * width[key] <= LOCAL_FIT_MAX_VALUES:
+            small.add(key)
+    return small
+
+
+def _iterate_in_tasks(
+    train: DataFrame, live: list[FitState], key_cols: list[str], rank_col: str | None, max_updates: dict[int, int],
+    step_fn, hessian: bool, tol: float, ties_stop: bool, keep_step,
+) -> None:
+    """Run every fit of ``live`` to its end inside the task that holds its key's rows.
+
+    Same updates, stop rule and checkpoints as the pass-per-update loop, but
+    the rows are grouped by key once and each group's fits loop in NumPy, so a
+    fit of a few thousand updates costs one shuffle instead of thousands of
+    jobs. Only keys checked by :func:`_local_groups` come here.
+    """
+    by_key: dict[tuple, list[FitState]] = {}
+    for s in live:
+        by_key.setdefault(tuple(int(k) for k in s.model.key), []).append(s)
+
+    def fit_group(key, pdf):
+        states = by_key.get(tuple(int(k) for k in key), [])
+        feats = np.stack(pdf["features"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, 0))
+        labels = pdf["label"].to_numpy().astype(float)
+        ranks = pdf[rank_col].to_numpy() if rank_col else None
+        out = []
+        for st in states:
+            m = st.model
+            keep = np.ones(len(pdf), dtype=bool) if m.limit is None else ranks < m.limit
+            if not keep.any():
+                continue
+            x = feats[keep]
+            design = np.hstack([x, np.full((len(x), 1), m.bias)])
+            t = labels[keep]
+            w = m.weights.copy()
+            local = FitState(KernelModel(m.idx, m.key, m.limit, w.copy(), m.bias, m.strict), st.alpha, n_rows=len(x))
+            updates, converged = 0, False
+            start = time.perf_counter()
+            while True:
+                vec = _sums_of(design, t, local.model.weights, hessian)
+                w_old = local.model.weights
+                w_new = step_fn(local, vec)
+                updates += 1
+                local.updates = updates
+                local.model.weights = w_new
+                if keep_step(updates):
+                    out.append((m.idx, updates, time.perf_counter() - start, w_new.tolist(), False, None, None, None))
+                going = keeps_going(relative_change(w_new, w_old), tol, ties_stop)
+                if not going:
+                    converged = True
+                if not going or updates >= max_updates[m.idx]:
+                    break
+            out.append((m.idx, updates, None, local.model.weights.tolist(), True, updates, converged, len(x)))
+        return pd.DataFrame(
+            out, columns=["model", "step", "elapsed_s", "weights", "final", "updates", "converged", "n_rows"]
+        )
+
+    cols = list(dict.fromkeys(key_cols + ["features", "label"] + ([rank_col] if rank_col else [])))
+    # Only the checked keys' rows are grouped; the key list is model metadata, as small as the model list.
+    keys = train.sparkSession.createDataFrame(
+        sorted(by_key), ", ".join(f"{c} long" for c in key_cols)
+    )
+    rows = train.select(*cols).join(F.broadcast(keys), key_cols, "left_semi")
+    result = rows.groupBy(*key_cols).applyInPandas(fit_group, LOCAL_FIT_SCHEMA).toPandas()
+    by_idx = {s.model.idx: s for s in live}
+    for row in result.sort_values(["model", "final", "step"]).itertuples(index=False):
+        s = by_idx[int(row.model)]
+        if row.final:
+            s.model.weights = np.asarray(row.weights, dtype=float)
+            s.updates, s.converged, s.n_rows = int(row.updates), bool(row.converged), int(row.n_rows)
+        else:
+            s.trace.append((int(row.step), float(row.elapsed_s), np.asarray(row.weights, dtype=float)))
+    for s in live:
+        s.done = True
+
+
 def iterate(
     train: DataFrame,
     states: list[FitState],
@@ -91,10 +204,24 @@ def iterate(
     tol: float = TOL,
     ties_stop: bool = False,
     keep_step=lambda step: True,
+    in_task: bool = False,
 ) -> list[FitState]:
-    """Run passes until every fit has stopped. ``step_fn(state, vec) -> w_new``."""
-    start = time.perf_counter()
+    """Run every fit until it stops. ``step_fn(state, vec) -> w_new``.
+
+    Fits make one distributed pass per update, all live fits sharing each
+    pass. With ``in_task``, fits whose key's rows are small enough (checked
+    against :data:`LOCAL_FIT_MAX_VALUES`) instead run whole inside one task
+    per key: worth it for solvers that take thousands of cheap updates, where
+    a job per update would dominate; Newton's few updates share passes better.
+    """
     live = [s for s in states if not s.done]
+    small = _local_groups(train, live, key_cols) if live and in_task else set()
+    local = [s for s in live if tuple(int(k) for k in s.model.key) in small]
+    if local:
+        max_updates = {s.model.idx: int(max_updates_of(s.model)) for s in local}
+        _iterate_in_tasks(train, local, key_cols, rank_col, max_updates, step_fn, hessian, tol, ties_stop, keep_step)
+    start = time.perf_counter()
+    live = [s for s in live if not s.done]
     while live:
         sums = logistic_sums(train, [s.model for s in live], key_cols, rank_col, hessian=hessian)
         now = time.perf_counter() - start
@@ -172,12 +299,17 @@ def fit_gd(
     alpha_of=lambda m: ALPHA,
     max_updates_of=lambda m: GD_MAX_UPDATES,
     tol: float = TOL,
+    in_task: bool = True,
 ) -> list[FitState]:
-    """Full-batch gradient fits: w <- w - rate * g, one pass per update."""
+    """Full-batch gradient fits: w <- w - rate * g.
+
+    Small row groups run whole in one task each (see :func:`iterate`); larger
+    ones make one distributed pass per update.
+    """
     states = new_states(models, alpha_of)
     return iterate(
         train, states, key_cols, rank_col, max_updates_of, gradient_step(rate_of), False, tol,
-        keep_step=gd_checkpoint,
+        keep_step=gd_checkpoint, in_task=in_task,
     )
 
 

@@ -151,3 +151,29 @@ def test_score_counts_threshold(spark, strict):
     counts = kernels.score_counts(df, [KernelModel(0, (1,), weights=np.zeros(2), strict=strict)], ["dataset_id"])
     tp, fp, tn, fn = counts[0]
     assert (tp, fp, tn, fn) == ((0, 0, 2, 4) if strict else (4, 2, 0, 0))
+
+
+@pytest.mark.parametrize("solver", ["gd", "newton"])
+def test_in_task_and_per_pass_fits_agree(spark, monkeypatch, solver):
+    groups = {k: _logit_data(20 + k, n=60 + 10 * k, d=3) for k in range(3)}
+    df = _rows(spark, groups, parts=5)
+
+    def models():
+        return [KernelModel(i, (k,), limit=lim, weights=np.zeros(4)) for i, (k, lim) in
+                enumerate([(0, None), (1, 30), (1, None), (2, 45)])]
+
+    def fit(in_task):
+        if solver == "gd":
+            return logistic.fit_gd(df, models(), ["dataset_id"], rate_of=lambda st: 0.01, rank_col="rank",
+                                   max_updates_of=lambda m: 120, in_task=in_task)
+        return logistic.iterate(df, logistic.new_states(models(), lambda m: 0.1), ["dataset_id"], "rank",
+                                lambda m: 101, logistic.newton_step, True, in_task=in_task)
+
+    by_task, by_pass = fit(True), fit(False)
+    monkeypatch.setattr(logistic, "LOCAL_FIT_MAX_VALUES", 100)
+    over_bound = fit(True)
+    for a, b, c in zip(by_task, by_pass, over_bound):
+        assert np.allclose(a.weights, b.weights, atol=1e-9) and np.allclose(b.weights, c.weights, atol=1e-12)
+        assert a.updates == b.updates == c.updates and a.converged == b.converged == c.converged
+        assert [s for s, _, _ in a.trace] == [s for s, _, _ in b.trace]
+        assert all(np.allclose(x, y, atol=1e-9) for (_, _, x), (_, _, y) in zip(a.trace, b.trace))
