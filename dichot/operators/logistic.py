@@ -5,11 +5,13 @@ x = (features, bias), bias term last and penalised too. With p = sigmoid(x.w)
 
     g = sum (p - t) x + alpha w,    H = sum p (1 - p) x x' + alpha I.
 
-Newton and full-batch fits make one Spark pass per update over a
-checkpointed training table: the kernel folds each partition's rows into
-model-sized partial sums, which are merged on the cluster, and the update is
-solved on the driver from the (d + 1)-sized totals. All live models (data
-sets, splits, training prefixes) share each pass; converged models drop out.
+Newton and full-batch fits of a row group small enough for one task (a
+checked bound) run whole in that task after one shuffle. Larger groups make
+one Spark pass per update over a checkpointed training table: the kernel
+folds each partition's rows into model-sized partial sums, which are merged
+on the cluster, and the update is solved on the driver from the
+(d + 1)-sized totals. All live models (data sets, splits, training prefixes)
+share each pass; converged models drop out.
 Mini-batch fits fold a pre-drawn plan of batches per model: the plan has
 updates x batch rows, so it is bounded by the fit's parameters, not the data.
 
@@ -204,15 +206,15 @@ def iterate(
     tol: float = TOL,
     ties_stop: bool = False,
     keep_step=lambda step: True,
-    in_task: bool = False,
+    in_task: bool = True,
 ) -> list[FitState]:
     """Run every fit until it stops. ``step_fn(state, vec) -> w_new``.
 
-    Fits make one distributed pass per update, all live fits sharing each
-    pass. With ``in_task``, fits whose key's rows are small enough (checked
-    against :data:`LOCAL_FIT_MAX_VALUES`) instead run whole inside one task
-    per key: worth it for solvers that take thousands of cheap updates, where
-    a job per update would dominate; Newton's few updates share passes better.
+    With ``in_task``, fits whose key's rows are small enough (checked against
+    :data:`LOCAL_FIT_MAX_VALUES`) run whole inside one task per key: the rows
+    cross from the JVM to Python once instead of once per update, and no job
+    is scheduled per update. All other fits make one distributed pass per
+    update, every live fit sharing each pass.
     """
     live = [s for s in states if not s.done]
     small = _local_groups(train, live, key_cols) if live and in_task else set()
@@ -279,10 +281,11 @@ def fit_newton(
     max_updates_of=lambda m: NEWTON_MAX_UPDATES,
     tol: float = TOL,
     ties_stop: bool = False,
+    in_task: bool = True,
 ) -> list[FitState]:
-    """Newton (IRLS) fits of all ``models`` sharing each pass over ``train``."""
+    """Newton (IRLS) fits of all ``models``: in one task per small row group, else sharing passes."""
     states = new_states(models, alpha_of)
-    return iterate(train, states, key_cols, rank_col, max_updates_of, newton_step, True, tol, ties_stop)
+    return iterate(train, states, key_cols, rank_col, max_updates_of, newton_step, True, tol, ties_stop, in_task=in_task)
 
 
 def gd_checkpoint(step: int) -> bool:
