@@ -15,7 +15,7 @@ share each pass; converged models drop out.
 Mini-batch fits fold a pre-drawn plan of batches per model: the plan has
 updates x batch rows, so it is bounded by the fit's parameters, not the data.
 
-Stop rule, as in the original study: after each update, stop unless
+Stop rule: after each update, stop unless
 |w_new - w_old| / |w_old| >= tol. A zero |w_old| with a non-zero change gives
 infinity and continues; 0/0 stops. ``ties_stop`` makes a change equal to tol
 stop as well.
