@@ -137,15 +137,15 @@ def _covariance_rows(spark: SparkSession, base: str, ridge: float) -> DataFrame:
     ls = reliable_checkpoint(_spread(_labelled(spark, base).select("dataset_id", "row_id", "features", "label")))
     shapes = [s for s in gaussian.group_shapes(ls, ["dataset_id"]) if s[1] >= 2]
     moments = gaussian.grouped_moments(ls, ["dataset_id"], shapes)
-    rows = []
-    for (ds,), mom in sorted(moments.items()):
-        p = gaussian.params_from_moments(mom, ridge)
-        d = p.cov.shape[0]
-        for i in range(d):
-            for j in range(d):
-                rows.append((int(ds), i, j, float(p.cov[i, j])))
-    schema = "dataset_id long, i int, j int, value double"
-    return spark.createDataFrame(rows, schema)
+    # One d x d matrix per data set leaves the driver; Spark expands it to (i, j) rows.
+    mats = [
+        (int(ds), gaussian.params_from_moments(mom, ridge).cov.tolist()) for (ds,), mom in sorted(moments.items())
+    ]
+    packed = spark.createDataFrame(mats, "dataset_id long, cov array<array<double>>")
+    rows = packed.select("dataset_id", F.posexplode("cov").alias("i", "_row"))
+    return rows.select(
+        "dataset_id", F.col("i").cast("int"), F.posexplode("_row").alias("j", "value")
+    ).select("dataset_id", "i", F.col("j").cast("int"), "value")
 
 
 def covariance(spark: SparkSession, base: str) -> DataFrame:
