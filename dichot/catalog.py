@@ -137,15 +137,22 @@ def _covariance_rows(spark: SparkSession, base: str, ridge: float) -> DataFrame:
     ls = reliable_checkpoint(_spread(_labelled(spark, base).select("dataset_id", "row_id", "features", "label")))
     shapes = [s for s in gaussian.group_shapes(ls, ["dataset_id"]) if s[1] >= 2]
     moments = gaussian.grouped_moments(ls, ["dataset_id"], shapes)
-    # One d x d matrix per data set leaves the driver; Spark expands it to (i, j) rows.
     mats = [
         (int(ds), gaussian.params_from_moments(mom, ridge).cov.tolist()) for (ds,), mom in sorted(moments.items())
     ]
-    packed = spark.createDataFrame(mats, "dataset_id long, cov array<array<double>>")
-    rows = packed.select("dataset_id", F.posexplode("cov").alias("i", "_row"))
-    return rows.select(
-        "dataset_id", F.col("i").cast("int"), F.posexplode("_row").alias("j", "value")
-    ).select("dataset_id", "i", F.col("j").cast("int"), "value")
+    return _matrix_rows(spark, mats, "dataset_id")
+
+
+def _matrix_rows(spark: SparkSession, mats: list[tuple[int, list]], key: str) -> DataFrame:
+    """(key, i, j, value) rows of one square matrix per key.
+
+    Only the matrices leave the driver; Spark expands them to one row per entry.
+    """
+    packed = spark.createDataFrame(mats, f"{key} long, m array<array<double>>")
+    rows = packed.select(key, F.posexplode("m").alias("i", "_row"))
+    return rows.select(key, F.col("i").cast("int"), F.posexplode("_row").alias("j", "value")).select(
+        key, "i", F.col("j").cast("int"), "value"
+    )
 
 
 def covariance(spark: SparkSession, base: str) -> DataFrame:
@@ -355,16 +362,17 @@ def logistic_gradient(spark: SparkSession, base: str) -> DataFrame:
 
 def logistic_hessian(spark: SparkSession, base: str) -> DataFrame:
     kms, sums = _current_logistic_sums(spark, base, hessian=True)
-    rows = []
+    mats = []
     for m in kms:
         k = len(m.weights)
         vec = sums.get(m.idx, np.zeros(1 + k + k * (k + 1) // 2))
         alpha = m.extra["alpha"]
-        h = unpack_triu(vec[1 + k:], k) + (0.0 if alpha is None else alpha) * np.eye(k)
-        rows.extend(
-            (m.extra["model_id"], i, j, None if alpha is None and i == j else float(h[i, j])) for i in range(k) for j in range(k)
-        )
-    return spark.createDataFrame(rows, "model_id long, i int, j int, value double")
+        h = (unpack_triu(vec[1 + k:], k) + (0.0 if alpha is None else alpha) * np.eye(k)).tolist()
+        if alpha is None:
+            for i in range(k):
+                h[i][i] = None
+        mats.append((m.extra["model_id"], h))
+    return _matrix_rows(spark, mats, "model_id")
 
 
 # ---------------------------------------------------------------- traces
