@@ -177,3 +177,21 @@ def test_in_task_and_per_pass_fits_agree(spark, monkeypatch, solver):
         assert a.updates == b.updates == c.updates and a.converged == b.converged == c.converged
         assert [s for s, _, _ in a.trace] == [s for s, _, _ in b.trace]
         assert all(np.allclose(x, y, atol=1e-9) for (_, _, x), (_, _, y) in zip(a.trace, b.trace))
+
+
+def test_newton_agrees_with_spark_ml(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+
+    x, t = _logit_data(31, n=150, d=3)
+    (s,) = logistic.fit_newton(_rows(spark, {1: (x, t)}), [KernelModel(0, (1,), weights=np.zeros(4))], ["dataset_id"])
+    # Spark ML drops the weight of a constant column when fitIntercept is off, so every other row is
+    # replaced by (-x, 1 - t): the log-loss is the same and the ones column is no longer constant.
+    design = np.hstack([x, np.ones((len(x), 1))])
+    sign = np.where(np.arange(len(x)) % 2 == 0, 1.0, -1.0)
+    flipped = [(Vectors.dense((sign[i] * design[i]).tolist()), float(t[i] if sign[i] > 0 else 1 - t[i]))
+               for i in range(len(x))]
+    lr = LogisticRegression(regParam=0.1 / len(x), elasticNetParam=0.0, standardization=False,
+                            fitIntercept=False, tol=1e-12, maxIter=500)
+    ml = lr.fit(spark.createDataFrame(flipped, ["features", "label"])).coefficients.toArray()
+    assert np.allclose(s.weights, ml, rtol=1e-4, atol=1e-5)
