@@ -224,6 +224,16 @@ def moment_sums(
 # ---------------------------------------------------------------- logistic
 
 
+def design_sums(design: np.ndarray, t: np.ndarray, w: np.ndarray, hessian: bool) -> np.ndarray:
+    """Slots of one model over some rows: n, sum of (p - t) x, then the upper triangle of sum p(1 - p) x x'."""
+    p = _sigmoid(design @ w)
+    parts = [np.array([len(design)], dtype=float), design.T @ (p - t)]
+    if hessian:
+        wgt = p * (1.0 - p)
+        parts.append(((design * wgt[:, None]).T @ design)[np.triu_indices(design.shape[1])])
+    return np.concatenate(parts)
+
+
 def logistic_sums(
     df: DataFrame,
     models: list[KernelModel],
@@ -257,12 +267,7 @@ def logistic_sums(
                         continue
                     x, t = x_all[mask], labels[rows][mask]
                 design = np.hstack([x, np.full((len(x), 1), m.bias)])
-                p = _sigmoid(design @ m.weights)
-                parts = [np.array([len(x)], dtype=float), design.T @ (p - t)]
-                if hessian:
-                    wgt = p * (1.0 - p)
-                    parts.append(((design * wgt[:, None]).T @ design)[np.triu_indices(design.shape[1])])
-                vec = np.concatenate(parts)
+                vec = design_sums(design, t, m.weights, hessian)
                 acc[m.idx] = acc[m.idx] + vec if m.idx in acc else vec
 
     def size(m: KernelModel) -> int:

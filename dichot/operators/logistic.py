@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dichot.operators.kernels import KernelModel, logistic_sums, unpack_triu
+from dichot.operators.kernels import KernelModel, design_sums, logistic_sums, unpack_triu
 
 ALPHA = 0.1
 TOL = 1e-3
@@ -88,21 +88,6 @@ inside a single task: about 32 MB of doubles. Groups above it are fitted by
 distributed passes, one per update."""
 
 
-def _sums_of(design: np.ndarray, t: np.ndarray, w: np.ndarray, hessian: bool) -> np.ndarray:
-    """The kernel's slots for one model over its whole row set: n, gradient sum, Hessian triangle."""
-    p = _sigmoid(design @ w)
-    parts = [np.array([len(design)], dtype=float), design.T @ (p - t)]
-    if hessian:
-        wgt = p * (1.0 - p)
-        parts.append(((design * wgt[:, None]).T @ design)[np.triu_indices(design.shape[1])])
-    return np.concatenate(parts)
-
-
-def _sigmoid(z: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore", invalid="ignore"):
-        return 1.0 / (1.0 + np.exp(-z))
-
-
 LOCAL_FIT_SCHEMA = (
     "model int, step int, elapsed_s double, weights array<double>, final boolean, "
     "updates int, converged boolean, n_rows long"
@@ -158,7 +143,7 @@ def _iterate_in_tasks(
             updates, converged = 0, False
             start = time.perf_counter()
             while True:
-                vec = _sums_of(design, t, local.model.weights, hessian)
+                vec = design_sums(design, t, local.model.weights, hessian)
                 w_old = local.model.weights
                 w_new = step_fn(local, vec)
                 updates += 1
