@@ -8,7 +8,7 @@ finite d x d covariance. Invalid models are quarantined with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dichot.functions.arrays import all_finite
