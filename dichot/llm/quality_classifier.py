@@ -75,7 +75,7 @@ class QualityModel:
         return 1 / (1 + np.exp(-(self.weights[self.bands(values)].sum(axis=1) + self.bias)))
 
 
-def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, bands: int = 16, steps: int = 600, rate: float = 0.05, penalty: float = 1e-4) -> QualityModel:
+def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, bands: int = 16, steps: int = 1_200, rate: float = 0.05, penalty: float = 1e-4) -> QualityModel:
     """Minimise the non-negative risk with the logistic loss by Adam steps over all rows."""
     cuts = np.quantile(unlabelled, np.arange(1, bands) / bands, axis=0).T
     # The outermost values matter most here, so the last bands are narrow.

@@ -70,11 +70,11 @@ def fails_base() -> Column:
 
 #: What rules may ask about: shares of the statistics, so long and short texts compare.
 MEASURES = {
-    "word_length": F.try_divide("word_chars", "n_words"),
-    "symbols_per_word": F.try_divide("n_symbols", "n_words"),
-    "duplicate_lines_per_word": F.try_divide("n_dup_lines", "n_words"),
-    "repeated_share": F.try_divide("n_repeat_words", "n_words"),
-    "capital_share": F.try_divide("n_capitals", "word_chars"),
+    "word_length": "coalesce(try_divide(word_chars, n_words), 0D)",
+    "symbols_per_word": "coalesce(try_divide(n_symbols, n_words), 0D)",
+    "duplicate_lines_per_word": "coalesce(try_divide(n_dup_lines, n_words), 0D)",
+    "repeated_share": "coalesce(try_divide(n_repeat_words, n_words), 0D)",
+    "capital_share": "coalesce(try_divide(n_capitals, word_chars), 0D)",
 }
 
 
@@ -86,15 +86,15 @@ class Condition:
     above: bool
     threshold: float
 
-    def column(self, measures: dict[str, Column] = MEASURES) -> Column:
-        value = F.coalesce(measures[self.measure], F.lit(0.0))
+    def column(self, measures: dict[str, str] = MEASURES) -> Column:
+        value = F.expr(measures[self.measure])
         return value > self.threshold if self.above else value <= self.threshold
 
 
 Rule = tuple[Condition, ...]
 
 
-def covers(rule: Rule, measures: dict[str, Column] = MEASURES) -> Column:
+def covers(rule: Rule, measures: dict[str, str] = MEASURES) -> Column:
     return reduce(lambda a, b: a & b, (c.column(measures) for c in rule), F.lit(True))
 
 
@@ -112,8 +112,8 @@ def learn_rules(
     the first that is not. Ties go to the first measure and the lower threshold. Without bad examples there
     are no rules.
     """
-    rows = stored(examples.select(*(F.coalesce(c, F.lit(0.0)).alias(m) for m, c in MEASURES.items()), "bad", "fold"))
-    measures = {m: F.col(m) for m in MEASURES}
+    rows = stored(examples.select(*(F.expr(c).alias(m) for m, c in MEASURES.items()), "bad", "fold"))
+    measures = {m: m for m in MEASURES}
     quantiles = [k / thresholds for k in range(1, thresholds)]
     found = rows.agg(*(F.percentile_approx(m, quantiles, 10_000).alias(m) for m in MEASURES)).first()
     cuts = {m: sorted(set(found[m] or [])) for m in MEASURES}
@@ -159,7 +159,7 @@ def best_condition(counts: list, cuts: dict[str, list[float]]) -> Condition | No
     return best
 
 
-def pruned(rows: DataFrame, rule: Rule, measures: dict[str, Column], min_precision: float) -> Rule | None:
+def pruned(rows: DataFrame, rule: Rule, measures: dict[str, str], min_precision: float) -> Rule | None:
     """The beginning of ``rule`` with the best balance of bad over good rows, if it is precise enough."""
     counts = rows.agg(*(
         F.coalesce(F.sum(F.when(covers(rule[:k], measures), value)), F.lit(0)).alias(f"{name}{k}")
