@@ -27,6 +27,7 @@ from dichot.llm.text import Words, slices
 SLICE_BYTES = 4 << 20
 
 ENTRIES = "bucket int, probe boolean, width int, values binary, places binary, rows binary"
+TOLD = "part int, width int, rows binary, values binary"
 FOUND = "row bigint, values binary"
 
 
@@ -94,15 +95,32 @@ class Bucket:
         return out
 
 
+#: Entries that a bucket takes in at once.
+TOGETHER = 1 << 20
+
+
 def repeated(sent: DataFrame, indexed: bool) -> DataFrame:
     """FOUND for each document: its values that occur at least twice and, if ``indexed``, are in the index."""
+    parts = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def told(values: np.ndarray, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Repeats on their way to the part of the documents that they belong to."""
+        part = rows.view(np.uint64) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        bounds = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
+        full = [(k, order[a:z]) for k, (a, z) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if z > a]
+        if full:
+            yield batch_of([(k, values.dtype.itemsize, rows[own].tobytes(), values[own].tobytes()) for k, own in full], TOLD)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, blocks, bucket = None, [], None
+        number, blocks, bucket, waiting, size = None, [], None, [], 0
         for batch in batches:
             for row in batch.to_pylist():
                 kind = np.uint32 if row["width"] == 4 else np.uint64
                 values = np.frombuffer(row["values"], kind)
+                if waiting and (row["bucket"] != number or size >= TOGETHER):
+                    yield from told(*bucket.meet(*by_value(waiting)))
+                    waiting, size = [], 0
                 if row["bucket"] != number:
                     number, blocks, bucket = row["bucket"], [], None
                 if not row["probe"]:
@@ -110,25 +128,41 @@ def repeated(sent: DataFrame, indexed: bool) -> DataFrame:
                     continue
                 if bucket is None:
                     bucket = Bucket(np.unique(np.concatenate([np.zeros(0, kind), *blocks])), indexed)
-                    blocks = []
                 rows = np.frombuffer(row["rows"], np.int64)
                 places = np.frombuffer(row["places"], np.uint32 if len(rows) > 65_536 else np.uint16)
-                # Cut to four bytes, the values of a bucket may come in two runs.
-                order = np.argsort(values, kind="stable")
-                values, rows = bucket.meet(values[order], rows[places[order]])
-                if len(values):
-                    order = np.argsort(rows, kind="stable")
-                    values, rows = values[order], rows[order]
-                    bounds = np.append(np.flatnonzero(np.append(True, rows[1:] != rows[:-1])), len(rows))
-                    yield batch_of([(int(rows[a]), values[a:z].tobytes()) for a, z in zip(bounds[:-1], bounds[1:], strict=True)], FOUND)
+                waiting.append((values, rows[places]))
+                size += len(values)
+        if waiting:
+            yield from told(*bucket.meet(*by_value(waiting)))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each document of this part."""
+        rows, values = [np.zeros(0, np.int64)], []
+        for batch in batches:
+            for row in batch.to_pylist():
+                rows.append(np.frombuffer(row["rows"], np.int64))
+                values.append(np.frombuffer(row["values"], np.uint32 if row["width"] == 4 else np.uint64))
+        if values:
+            rows, values = np.concatenate(rows), np.concatenate(values)
+            order = np.argsort(rows, kind="stable")
+            rows, values = rows[order], values[order]
+            bounds = np.append(np.flatnonzero(np.append(True, rows[1:] != rows[:-1])), len(rows))
+            for k in range(0, len(bounds) - 1, 1_000):
+                own = bounds[k : k + 1_001]
+                yield batch_of([(int(rows[a]), values[a:z].tobytes()) for a, z in zip(own[:-1], own[1:], strict=True)], FOUND)
 
-    parts = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = sent.repartition(parts, "bucket").sortWithinPartitions("bucket", "probe").mapInArrow(probe, FOUND)
-    return found.groupBy("row").agg(F.collect_list("values").alias("values"))
+    found = sent.repartition(parts, "bucket").sortWithinPartitions("bucket", "probe").mapInArrow(probe, TOLD)
+    return found.repartition(parts, "part").mapInArrow(gather, FOUND)
+
+
+def by_value(entries: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    values, rows = (np.concatenate(x) for x in zip(*entries, strict=True))
+    order = np.argsort(values, kind="stable")
+    return values[order], rows[order]
 
 
 def joined(values: pa.Scalar, kind: type) -> np.ndarray:
-    return np.unique(np.frombuffer(b"".join(values.as_py() or []), kind))
+    return np.unique(np.frombuffer(values.as_buffer(), kind))
 
 
 def remove_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
