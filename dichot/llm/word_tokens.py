@@ -9,6 +9,7 @@ gives the ids of the whole text. Each Python worker remembers the pieces it has
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ _SPACE = re.sub(r"\\x\{(\w+)\}", lambda m: f"\\u{int(m[1], 16):04x}", SPACE)
 PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 #: Pieces that a worker remembers, about 200 bytes each; beyond it the memory starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_250_000
 
 
 class WordEncoder:
@@ -42,13 +43,11 @@ class WordEncoder:
 
     def learn(self, pieces: list[str]) -> None:
         """Encode new pieces and remember their ids."""
-        if len(self.known) + len(pieces) > self.remembered and self.known:
-            raise MemoryError
         encoded = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         first, n = len(self.known), len(pieces)
         lengths = np.fromiter(map(len, encoded), np.int32, n)
         total = int(lengths.sum())
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint16, total)
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint16, total)
         self.ids = _room(self.ids, self.used + total)
         self.starts, self.lengths = _room(self.starts, first + n), _room(self.lengths, first + n)
         self.ids[self.used : self.used + total] = flat
@@ -62,14 +61,15 @@ class WordEncoder:
         pieces, bounds = cut(pc.fill_null(column, ""))
         coded = pieces.dictionary_encode()
         distinct = strings(coded.dictionary)
-        if new := [x for x in distinct if x not in self.known]:
-            try:
-                self.learn(new)
-            except MemoryError:
+        number = list(map(self.known.get, distinct))
+        if new := [x for x, n in zip(distinct, number, strict=True) if n is None]:
+            if len(self.known) + len(new) > self.remembered and self.known:
                 self.forget()
-                self.learn(distinct)
-        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
-        number = number[coded.indices.to_numpy()]
+                new, number = distinct, [None] * len(distinct)
+            following = iter(range(len(self.known), len(self.known) + len(new)))
+            self.learn(new)
+            number = [next(following) if n is None else n for n in number]
+        number = np.array(number, np.int64)[coded.indices.to_numpy()]
         lengths = self.lengths[number].astype(np.int64)
         ends = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.ids[np.repeat(self.starts[number] - ends[:-1], lengths) + np.arange(ends[-1])]
