@@ -183,6 +183,8 @@ def judge(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> tup
     # A bounded sample, so it can be broadcast.
     labelled = with_statistics(own.join(F.broadcast(chosen), "doc_id"))
     fold = F.pmod(F.xxhash64(F.lit("fold"), "doc.doc_id"), F.lit(3)).alias("fold")
-    rules = learn_rules(labelled.where(~fails_base()).select(*STATISTICS, "doc.bad", fold))
+    # Written first, or the filter would move below the join and measure every document.
+    measured = stored(labelled.select(*STATISTICS, "doc.bad", fold))
+    rules = learn_rules(measured.where(~fails_base()))
     found = with_statistics(own).select("doc.doc_id", *STATISTICS, fails_base().alias("base_failed"), (~fails_base() & verdict(rules)).alias("kept"))
     return found, rules
