@@ -30,8 +30,8 @@ BANDS, ROWS = 40, 5
 HASHES = BANDS * ROWS
 #: Bytes kept of each shingle's hash in full sets.
 SHINGLE_BYTES = 5
-#: How far the estimate may lie below the threshold, some five standard deviations.
-SLACK = 0.18
+#: How far the estimate may lie below the threshold, four standard deviations.
+SLACK = 0.14
 #: Pivot rounds, and partners that a document tries in each.
 ROUNDS, PARTNERS = 3, 2
 
@@ -79,6 +79,11 @@ def estimate(left: Column, right: Column) -> Column:
     return 1 - unequal / F.lit(HASHES * 0.75)
 
 
+def comparable(left: str, right: str, percent: int) -> Column:
+    """Whether sets of these sizes can overlap enough at all."""
+    return 100 * F.least(left, right) >= percent * F.greatest(left, right)
+
+
 def rows_of(matrix: np.ndarray) -> pa.Array:
     n, width = matrix.shape
     return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * width, pa.int32()), pa.array(matrix.reshape(-1)))
@@ -161,11 +166,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     own = stored(sketches(docs, size))
     # One row for each distinct set.
     distinct = stored(own.where("key1 is not null and doc_id is not null").groupBy("key1", "key2").agg(
-        F.min("doc_id").alias("id"), F.first("bits").alias("bits"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"), F.first("bands").alias("bands")
     ))
     banded = distinct.select(F.explode("bands").alias("band"), "id")
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = stored(banded.join(shared, "band").join(distinct.select("id", "bits"), "id"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("times")).where("times > 1").select("band")
+    members = stored(banded.join(shared, "band").join(distinct.select("id", "n", "bits"), "id"))
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(full_sets(docs.select("doc_id", "text").join(wanted, "doc_id"), size).dropDuplicates(["id"]))
 
@@ -173,9 +178,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     for turn in range(ROUNDS + 1):
         grouped = members.withColumn("label", F.col("id")) if labels is None else members.join(labels, "id", "left").withColumn("label", F.coalesce("component", "id")).drop("component")
         if turn < ROUNDS:
-            pivot = F.min_by(F.struct("id", "bits", "label"), F.xxhash64("id", F.lit(turn)) if turn else F.col("id"))
+            pivot = F.min_by(F.struct("id", "n", "bits", "label"), F.xxhash64("id", F.lit(turn)) if turn else F.col("id"))
             pivots = grouped.groupBy("band").agg(pivot.alias("pivot"))
-            near = grouped.join(pivots, "band").where("label != pivot.label").select(
+            near = grouped.join(pivots, "band").where((F.col("label") != F.col("pivot.label")) & comparable("n", "pivot.n", percent)).select(
                 F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"), "id", estimate(F.col("bits"), F.col("pivot.bits")).alias("near")
             ).where(F.col("near") >= percent / 100 - SLACK)
             # The most similar partners of each document; the others' turn comes later.
@@ -183,11 +188,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             pairs = best.select(F.explode("best").alias("x")).select("x.a", "x.b").distinct()
         else:
             mixed = grouped.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band")
-            left = grouped.join(mixed, "band")
-            right = left.select("band", F.col("id").alias("b"), F.col("bits").alias("other"), F.col("label").alias("its"))
+            left = grouped.join(mixed, "band").join(distinct.select("id", "bands"), "id")
+            right = left.select("band", *(F.col(c).alias(f"its_{c}") for c in ("id", "n", "bits", "bands", "label")))
+            # A pair is looked at in the lowest band that it shares.
             pairs = left.join(right, "band").where(
-                (F.col("label") < F.col("its")) & (estimate(F.col("bits"), F.col("other")) >= percent / 100 - SLACK)
-            ).select(F.col("id").alias("a"), "b").distinct()
+                (F.col("label") < F.col("its_label")) & comparable("n", "its_n", percent)
+                & (estimate(F.col("bits"), F.col("its_bits")) >= percent / 100 - SLACK)
+                & (F.col("band") == F.array_min(F.array_intersect("bands", "its_bands")))
+            ).select(F.col("id").alias("a"), F.col("its_id").alias("b"))
         new = stored(confirmed(pairs, sets, percent))
         if not new.isEmpty():
             links = new if links is None else links.union(new)
