@@ -24,7 +24,7 @@ _SPACE = re.sub(r"\\x\{(\w+)\}", lambda m: f"\\u{int(m[1], 16):04x}", SPACE)
 PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 #: Pieces that a worker remembers, about 200 bytes each; beyond it the memory starts afresh.
-REMEMBERED = 1_250_000
+REMEMBERED = 1_000_000
 
 
 class WordEncoder:
@@ -67,7 +67,8 @@ class WordEncoder:
                 self.forget()
                 new, number = distinct, [None] * len(distinct)
             following = iter(range(len(self.known), len(self.known) + len(new)))
-            self.learn(new)
+            for k in range(0, len(new), 10_000):  # the library's results take much more room than the ids
+                self.learn(new[k : k + 10_000])
             number = [next(following) if n is None else n for n in number]
         number = np.array(number, np.int64)[coded.indices.to_numpy()]
         lengths = self.lengths[number].astype(np.int64)
