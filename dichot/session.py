@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import tempfile
 import zipfile
 
@@ -43,7 +44,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running iterative fits"
             )
@@ -53,6 +54,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file`` or ``folder``, or None if nothing is there; other errors of the store are raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not store.exists(place):
+        return None
+    return "folder" if store.getFileStatus(place).isDirectory() else "file"
+
+
 TARGET_PARTITION_BYTES = 64 << 20
 
 
