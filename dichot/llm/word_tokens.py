@@ -24,7 +24,7 @@ _SPACE = re.sub(r"\\x\{(\w+)\}", lambda m: f"\\u{int(m[1], 16):04x}", SPACE)
 PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 #: Pieces that a worker remembers, about 200 bytes each; beyond it the memory starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class WordEncoder:
