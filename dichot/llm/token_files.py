@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 
 from dichot.llm.packing import closed
 from dichot.llm.text import slices
-from dichot.llm.word_tokens import encoder
+from dichot.llm.word_tokens import encoder, forget_encoders
 
 MARK = b"TOKBITS1"
 NO_ID = np.iinfo(np.int64).min
 #: Text bytes in a block, and blocks in a file.
 BLOCK_BYTES, FILE_BLOCKS = 4 << 20, 16
+#: Words that a worker remembers; sorting the texts leaves it less room than packing does.
+REMEMBERED = 500_000
 
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
@@ -95,7 +97,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, vocabulary: int, en
         for batch in batches:
             doc_ids, texts = batch.column(0).fill_null(int(NO_ID)).to_numpy(), batch.column(1)
             for a, z in slices(texts, BLOCK_BYTES):
-                ids, bounds = closed(*encoder(tokenizer).encode(texts[a:z]), end_id)
+                ids, bounds = closed(*encoder(tokenizer, REMEMBERED).encode(texts[a:z]), end_id)
                 yield pa.record_batch([pa.array([block_bytes(file, number, bits, doc_ids[a:z], ids, bounds)], pa.binary())], ["block"])
                 number += 1
 
@@ -112,6 +114,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0).select("content")
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             for content in batch.column(0):
                 found = list(blocks(content.as_buffer()))

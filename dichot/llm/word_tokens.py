@@ -24,7 +24,7 @@ _SPACE = re.sub(r"\\x\{(\w+)\}", lambda m: f"\\u{int(m[1], 16):04x}", SPACE)
 PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 #: Pieces that a worker remembers, about 200 bytes each; beyond it the memory starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_250_000
 
 
 class WordEncoder:
@@ -104,10 +104,16 @@ def _room(array: np.ndarray, size: int) -> np.ndarray:
 _encoders: dict[int, WordEncoder] = {}
 
 
-def encoder(definition: str) -> WordEncoder:
+def forget_encoders() -> None:
+    """Give the worker's room back, for tasks that encode nothing."""
+    _encoders.clear()
+    pa.default_memory_pool().release_unused()
+
+
+def encoder(definition: str, remembered: int = REMEMBERED) -> WordEncoder:
     """The worker's encoder for a tokenizer definition, kept between tasks."""
-    key = hash(definition)
+    key = hash((definition, remembered))
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = WordEncoder(definition)
+        _encoders[key] = WordEncoder(definition, remembered)
     return _encoders[key]
