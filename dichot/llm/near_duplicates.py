@@ -9,7 +9,8 @@ their full sets.
 Documents with equal sets are one text from the start. Groups of near copies are joined a few members at a
 time: in each round a document is compared with the most similar of its bands' pivots that it is not yet
 connected with, so a group of n needs some n comparisons and not n². A last round compares whatever still
-shares a band without being connected, so no link between two groups is missed.
+shares a band without being connected, so no link between two groups is missed. Most of its pairs lie just
+below the threshold; a sketch of parities, which bounds how much two sets differ, rules them out.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ HASHES = BANDS * ROWS
 SHINGLE_BYTES = 5
 #: How far the estimate may lie below the threshold, four standard deviations.
 SLACK = 0.14
+#: Bits of a set's parity sketch.
+PARITIES = 1024
 #: Pivot rounds, and partners that a document tries in each.
 ROUNDS, PARTNERS = 3, 2
 
@@ -70,6 +73,24 @@ def packed_bits(minima: np.ndarray) -> np.ndarray:
     return np.packbits(planes.reshape(len(minima), -1), axis=1).view(np.int64)
 
 
+def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each set, whether each of 1024 classes of hashes holds an odd number of its shingles, as bits."""
+    odd = np.zeros((len(bounds) - 1, PARITIES), np.uint8)
+    rows = np.repeat(np.arange(len(odd)), np.diff(bounds))
+    np.add.at(odd.reshape(-1), rows * PARITIES + (hashes % np.uint64(PARITIES)).astype(np.int64), np.uint8(1))
+    return np.packbits(odd & 1, axis=1).view(np.int64)
+
+
+def reachable(left: Column, right: Column, total: Column, percent: int) -> Column:
+    """Whether two sets with ``total`` shingles between them can reach the threshold, by their parities.
+
+    A class with unequal parities holds a shingle that only one set has. So there are at least as many such
+    shingles as unequal bits, and no pair that reaches the threshold is ruled out.
+    """
+    unequal = sum(F.bit_count(F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))) for i in range(PARITIES // 64))
+    return (100 + percent) * unequal <= (100 - percent) * total
+
+
 def estimate(left: Column, right: Column) -> Column:
     """The similarity of two documents by their packed bits; unrelated minima agree in a quarter of cases."""
     unequal = sum(
@@ -117,7 +138,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
-    """``id`` and ``shingles``, the packed hashes of the document's set."""
+    """``id``, ``shingles``, the packed hashes of the document's set, and its ``parities``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,9 +146,9 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
                 hashes, bounds = shingle_sets(batch.column(1)[a:z], size)
                 data = hashes.view(np.uint8).reshape(-1, 8)[:, 8 - SHINGLE_BYTES :].tobytes()
                 sets = [data[i * SHINGLE_BYTES : k * SHINGLE_BYTES] for i, k in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.record_batch([batch.column(0)[a:z], pa.array(sets, pa.binary())], ["id", "shingles"])
+                yield pa.record_batch([batch.column(0)[a:z], pa.array(sets, pa.binary()), rows_of(parities(hashes, bounds))], ["id", "shingles", "parities"])
 
-    return docs.select("doc_id", "text").mapInArrow(pack, "id bigint, shingles binary")
+    return docs.select("doc_id", "text").mapInArrow(pack, "id bigint, shingles binary, parities array<bigint>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -187,13 +208,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             best = near.groupBy("id").agg(F.slice(F.sort_array(F.collect_set(F.struct("near", "a", "b")), asc=False), 1, PARTNERS).alias("best"))
             pairs = best.select(F.explode("best").alias("x")).select("x.a", "x.b").distinct()
         else:
-            mixed = grouped.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band")
-            left = grouped.join(mixed, "band").join(distinct.select("id", "bands"), "id")
-            right = left.select("band", *(F.col(c).alias(f"its_{c}") for c in ("id", "n", "bits", "bands", "label")))
+            mixed = grouped.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("band", "low")
+            every = grouped.join(mixed, "band").join(distinct.select("id", "bands"), "id").join(sets.select("id", "parities"), "id")
+            # The label of a large group is mostly the lowest of its band, so its members are not compared with each other.
+            left = every.where("label != low")
+            right = every.select("band", *(F.col(c).alias(f"its_{c}") for c in ("id", "n", "bits", "bands", "parities", "label")))
             # A pair is looked at in the lowest band that it shares.
             pairs = left.join(right, "band").where(
-                (F.col("label") < F.col("its_label")) & comparable("n", "its_n", percent)
+                (F.col("label") > F.col("its_label")) & comparable("n", "its_n", percent)
                 & (estimate(F.col("bits"), F.col("its_bits")) >= percent / 100 - SLACK)
+                & reachable(F.col("parities"), F.col("its_parities"), F.col("n") + F.col("its_n"), percent)
                 & (F.col("band") == F.array_min(F.array_intersect("bands", "its_bands")))
             ).select(F.col("id").alias("a"), F.col("its_id").alias("b"))
         new = stored(confirmed(pairs, sets, percent))
