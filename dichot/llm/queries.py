@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -99,13 +98,7 @@ def write_and_read_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Write all documents' tokens to packed files, read these back and give each document's place and checksum."""
     path = scratch_path(spark)
     token_files.write_tokens(documents(spark, base), path, vocabulary_file("byte_bpe_50k.json").decode(), vocabulary=50_257, end_id=0)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(x.values.to_numpy().astype("<u4")) for x in batch.column("ids")]
-            yield pa.record_batch([*batch.columns[:2], pa.array(map(len, batch.column("ids")), pa.int64()), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return token_files.read_tokens(spark, path).mapInArrow(digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return token_files.read_checksums(spark, path)
 
 
 def classify_quality(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,8 @@ Spark writes and commits the files, so they can lie in any store that Spark reac
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dichot.llm.packing import closed
+from dichot.llm.storage import stored
 from dichot.llm.text import slices
 from dichot.llm.word_tokens import encoder, forget_encoders
 
@@ -109,36 +111,65 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, vocabulary: int, en
     lines.write.option("lineSep", "\n").option("maxRecordsPerFile", FILE_BLOCKS).text(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of token files: doc_id, start (ids before the document in the corpus) and ids."""
-    files = spark.read.format("binaryFile").load(path).where(F.col("length") > 0).select("content")
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forget_encoders()
-        for batch in batches:
-            for content in batch.column(0):
-                found = list(blocks(content.as_buffer()))
-                yield pa.record_batch([pa.array([x]) for x in (found[0].file, found[0].number, sum(b.size for b in found))], ["file", "number", "size"])
+def read_documents(files: DataFrame, name: str, kind: str, column: Callable[[Block], pa.Array]) -> DataFrame:
+    """One row for each document of ``files``: file, number, doc_id, start in its file, n_tokens and what
+    ``column`` makes of its block, under ``name``."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             for content in batch.column(0):
-                for at, block in enumerate(blocks(content.as_buffer())):
-                    ends = np.cumsum(block.lengths)
-                    if at == 0:
-                        first, before = (block.file, block.number), 0
-                    n = len(ends)
-                    ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(block.ids().astype(np.int32)))
+                before, first = 0, None
+                for block in blocks(content.as_buffer()):
+                    first = first or (block.file, block.number)
+                    n, starts = len(block.lengths), before + np.cumsum(block.lengths) - block.lengths
+                    doc_ids = pa.array(block.doc_ids, mask=block.doc_ids == NO_ID)
                     yield pa.record_batch(
-                        [pa.array(np.full(n, first[0])), pa.array(np.full(n, first[1])), pa.array(block.doc_ids, mask=block.doc_ids == NO_ID), pa.array(before + ends - block.lengths), ids],
-                        ["file", "number", "doc_id", "start", "ids"],
+                        [pa.array(np.full(n, first[0])), pa.array(np.full(n, first[1])), doc_ids, pa.array(starts), pa.array(block.lengths), column(block)],
+                        ["file", "number", "doc_id", "start", "n_tokens", name],
                     )
                     before += block.size
 
+    return files.mapInArrow(documents, f"file bigint, number bigint, doc_id bigint, start bigint, n_tokens bigint, {name} {kind}")
+
+
+def in_corpus(found: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``found`` with ``start`` counted from the first file on; ``sizes`` has each file's ids."""
     # One row of three numbers for each file of some 50 MB: a single task adds them up, and they can be broadcast.
     order = Window.orderBy("file", "number").rowsBetween(Window.unboundedPreceding, -1)
-    before = files.mapInArrow(sizes, "file bigint, number bigint, size bigint").select(
-        "file", "number", F.coalesce(F.sum("size").over(order), F.lit(0)).alias("before")
-    )
-    found = files.mapInArrow(documents, "file bigint, number bigint, doc_id bigint, start bigint, ids array<int>")
-    return found.join(F.broadcast(before), ["file", "number"]).select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
+    before = sizes.select("file", "number", F.coalesce(F.sum("size").over(order), F.lit(0)).alias("before"))
+    return found.join(F.broadcast(before), ["file", "number"]).withColumn("start", F.col("start") + F.col("before")).drop("file", "number", "before")
+
+
+def token_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).where(F.col("length") > 0).select("content")
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of token files: doc_id, start (ids before the document in the corpus), n_tokens and ids."""
+
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch.column(0):
+                found = list(blocks(content.as_buffer()))
+                yield pa.record_batch([pa.array([x]) for x in (found[0].file, found[0].number, sum(b.size for b in found))], ["file", "number", "size"])
+
+    def ids(block: Block) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(block.lengths)]), pa.int32()), pa.array(block.ids().astype(np.int32)))
+
+    files = token_files(spark, path)
+    return in_corpus(read_documents(files, "ids", "array<int>", ids), files.mapInArrow(sizes, "file bigint, number bigint, size bigint"))
+
+
+def read_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_tokens`, with ``ids_crc32`` in place of the ids, which do not leave the reading task.
+
+    The checksum is that of the ids as little-endian unsigned 32-bit numbers; it tells whether a copy is whole.
+    """
+
+    def checksums(block: Block) -> pa.Array:
+        ids, ends = block.ids().astype("<u4"), np.cumsum(block.lengths)
+        return pa.array([zlib.crc32(ids[a:z]) for a, z in zip(ends - block.lengths, ends, strict=True)], pa.int64())
+
+    found = stored(read_documents(token_files(spark, path), "ids_crc32", "bigint", checksums))
+    return in_corpus(found, found.groupBy("file", "number").agg(F.sum("n_tokens").alias("size")))

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -83,6 +84,35 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_a_family_of_edits_falls_apart_where_all_pairs_say_so(spark):
+    """Edits of one text, many of them just short of the threshold, some linked only by another edit."""
+    random, texts = np.random.default_rng(3), []
+    for i in range(250):
+        words = (texts[random.integers(i)] if i % 3 == 2 else BASE).split(" ")
+        for k in random.choice(len(words), random.integers(4, 16), replace=False):
+            words[k] = f"e{random.integers(10_000)}"
+        texts.append(" ".join(words))
+    sets = [set(zip(t.split(), t.split()[1:], strict=False)) for t in texts]
+    component = list(range(len(texts)))
+    for a, left in enumerate(sets):
+        for b in range(a):
+            if 100 * len(left & sets[b]) >= 80 * len(left | sets[b]) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    assert 20 < len(set(component)) < 230
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), size=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(component))
+
+
+def test_unequal_parities_never_outnumber_differences():
+    random = np.random.default_rng(5)
+    sets = [np.unique(random.integers(0, 3000, n).astype(np.uint64)) for n in (0, 1, 50, 2000, 2500)]
+    sketches = near_duplicates.parities(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for a, left in zip(sketches, sets, strict=True):
+        for b, right in zip(sketches, sets, strict=True):
+            assert np.bitwise_count((a ^ b).view(np.uint64)).sum() <= len(np.setxor1d(left, right))
+
+
 def test_byte_bpe_equals_the_library_also_in_chunks(docs, empty):
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
     own = byte_bpe.encoding(ranks, SPLIT_PATTERN)
@@ -103,8 +133,13 @@ def test_token_files_give_back_all_ids_in_order(spark, docs, empty, scratch):
     assert [r.doc_id for r in found] == sorted((i for i, _ in ROWS), key=lambda i: (i is not None, i or 0))
     assert [r.start for r in found] == np.cumsum([0, *(len(r.ids) for r in found)])[:-1].tolist()
     assert Counter((r.doc_id, tuple(r.ids)) for r in found) == Counter((i, (*tokenizer.encode(t or "", add_special_tokens=False).ids, 0)) for i, t in ROWS)
+    sums = token_files.read_checksums(spark, os.path.join(scratch, "a")).collect()
+    assert by_text(sums, "doc_id", "start", "n_tokens", "ids_crc32") == Counter(
+        (r.doc_id, r.start, len(r.ids), zlib.crc32(np.array(r.ids, "<u4"))) for r in found
+    )
     token_files.write_tokens(empty, os.path.join(scratch, "b"), definition, 50_257, 0)
     assert token_files.read_tokens(spark, os.path.join(scratch, "b")).count() == 0
+    assert token_files.read_checksums(spark, os.path.join(scratch, "b")).count() == 0
 
 
 @pytest.mark.parametrize("bits", [1, 5, 15, 16, 17])
