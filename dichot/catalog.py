@@ -28,6 +28,12 @@ def _labelled(spark: SparkSession, base: str) -> DataFrame:
     return training.labelled_set(t.feature_rows, t.label_rows, t.datasets)
 
 
+def _labelled_unranked(spark: SparkSession, base: str) -> DataFrame:
+    """The same rows without their positions, for jobs in which file order plays no part."""
+    t = Tables(spark, base)
+    return training.labelled_rows(t.feature_rows, t.label_rows, t.datasets)
+
+
 def _clean(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return cleaning.clean_feature_rows(t.feature_rows, t.datasets)
@@ -72,11 +78,11 @@ def number_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def filter_class(spark: SparkSession, base: str, k: int = 1) -> DataFrame:
-    return training.filter_class(_labelled(spark, base), k)
+    return training.filter_class(_labelled_unranked(spark, base), k)
 
 
 def add_bias(spark: SparkSession, base: str, bias: float = 1.0) -> DataFrame:
-    return training.add_bias(_labelled(spark, base), bias)
+    return training.add_bias(_labelled_unranked(spark, base), bias)
 
 
 # ---------------------------------------------------------------- splits
@@ -110,7 +116,7 @@ def sample_batches(spark: SparkSession, base: str, seed: int = 11, steps: int =
 
 
 def class_priors(spark: SparkSession, base: str) -> DataFrame:
-    ls = _labelled(spark, base)
+    ls = _labelled_unranked(spark, base)
     counts = ls.groupBy("dataset_id", "label").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("dataset_id").agg(F.sum("n").alias("_total"))
     return counts.join(totals, "dataset_id").select(
@@ -120,7 +126,7 @@ def class_priors(spark: SparkSession, base: str) -> DataFrame:
 
 def class_means(spark: SparkSession, base: str) -> DataFrame:
     """Mean vector per (dataset_id, label): per-position averages, re-packed in order."""
-    ls = _labelled(spark, base).select("dataset_id", "label", "features")
+    ls = _labelled_unranked(spark, base).select("dataset_id", "label", "features")
     n = ls.groupBy("dataset_id", "label").agg(F.count(F.lit(1)).alias("n"))
     per_pos = ls.select("dataset_id", "label", F.posexplode("features").alias("i", "x")).groupBy(
         "dataset_id", "label", "i"
@@ -134,7 +140,7 @@ def class_means(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _covariance_rows(spark: SparkSession, base: str, ridge: float) -> DataFrame:
-    ls = reliable_checkpoint(_spread(_labelled(spark, base).select("dataset_id", "row_id", "features", "label")))
+    ls = reliable_checkpoint(_spread(_labelled_unranked(spark, base).select("dataset_id", "row_id", "features", "label")))
     shapes = [s for s in gaussian.group_shapes(ls, ["dataset_id"]) if s[1] >= 2]
     moments = gaussian.grouped_moments(ls, ["dataset_id"], shapes)
     mats = [
@@ -339,7 +345,7 @@ def _current_logistic_sums(spark: SparkSession, base: str, hessian: bool):
     cur = models.current_of_family(t.models, t.datasets, models.LOGISTIC).select(
         "model_id", "dataset_id", "weights", "bias", "alpha"
     ).collect()
-    ls = reliable_checkpoint(_spread(_labelled(spark, base).select("dataset_id", "row_id", "features", "label")))
+    ls = reliable_checkpoint(_spread(_labelled_unranked(spark, base).select("dataset_id", "row_id", "features", "label")))
     kms = [
         KernelModel(i, (int(r["dataset_id"]),), weights=np.array(r["weights"], dtype=float), bias=float(r["bias"]),
                     extra={"model_id": int(r["model_id"]), "alpha": None if r["alpha"] is None else float(r["alpha"])})
