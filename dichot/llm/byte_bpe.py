@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 CHUNK, OVERLAP = 32_768, 1_024
 #: A boundary this close to a chunk's end may move when more text follows.
 UNSURE = 4
+#: ASCII white space as splitting rules know it; str.isspace knows more.
+WHITE = " \t\n\x0b\x0c\r"
 
 _encodings: dict[tuple[int, str], tiktoken.Encoding] = {}
 
@@ -37,13 +39,15 @@ def encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
 
 
 def boundaries(text: str, pattern: str) -> set[int]:
-    """Starts of pre-tokens that hold whatever follows ``text``.
+    """Starts of pre-tokens that hold whatever follows ``text``, and where it can be cut.
 
-    Only those between two ASCII characters count, whose classes are the same in every Unicode version.
+    Only those between two ASCII characters count, whose classes are the same in every Unicode version. The end
+    of white space does not: its last character is a pre-token of its own only while a word follows.
     """
     last = len(text) - UNSURE
     starts = (m.start() for m in regex.finditer(pattern, text))
-    return {p for p in starts if 0 < p <= last and text[p].isascii() and text[p - 1].isascii()}
+    inner = (p for p in starts if 0 < p <= last and text[p].isascii() and text[p - 1].isascii())
+    return {p for p in inner if text[p] in WHITE or text[p - 1] not in WHITE}
 
 
 def overlapping(text: str, chunk: int, overlap: int) -> list[str]:

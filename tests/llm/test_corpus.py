@@ -125,6 +125,17 @@ def test_byte_bpe_equals_the_library_also_in_chunks(docs, empty):
     assert byte_bpe.encode_documents(empty, ranks, SPLIT_PATTERN).count() == 0
 
 
+def test_byte_bpe_keeps_blank_lines_whole_wherever_chunks_begin():
+    own = byte_bpe.encoding(vocabulary_file("byte_bpe_50k.tiktoken"), SPLIT_PATTERN)
+    for blank in ("\n\n", "\n \n", " \t\r\n\n", "\n\n\x1c", "  "):
+        for offset in range(40):
+            text = "a" * offset + f"One line.{blank}two more,{blank}漢字{blank}(end)" * 12
+            chunks = byte_bpe.overlapping(text, 40, 30)
+            pieces = list(byte_bpe.stitched(chunks, [byte_bpe.boundaries(c, SPLIT_PATTERN) for c in chunks], 40, SPLIT_PATTERN))
+            assert len(pieces) > 5 and "".join(pieces) == text
+            assert [i for piece in pieces for i in own.encode_ordinary(piece)] == own.encode_ordinary(text)
+
+
 def test_token_files_give_back_all_ids_in_order(spark, docs, empty, scratch):
     definition = vocabulary_file("byte_bpe_50k.json").decode()
     tokenizer = Tokenizer.from_str(definition)
