@@ -17,9 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dichot.llm.storage import stored
 from dichot.llm.text import mix, run_hashes, slices
 from dichot.llm.word_tokens import strings
 
@@ -27,8 +28,10 @@ from dichot.llm.word_tokens import strings
 WORD = 24
 #: Probability of a letter that is no piece, and what is added to each piece's expected count.
 UNKNOWN, SMOOTHING = 1e-7, 0.05
-#: Words whose scores a worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 1_000_000
+#: Words and scores, one for each language, that a worker remembers; beyond either the memory starts afresh.
+REMEMBERED, REMEMBERED_SCORES = 1_000_000, 4_000_000
+#: Scores worked out at once.
+SCORES = 80_000
 SLICE_BYTES = 8 << 20
 
 
@@ -149,12 +152,13 @@ class WordScores:
         self.scores = np.zeros((1, len(self.model.languages)))
 
     def of(self, words: list[str]) -> np.ndarray:
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > REMEMBERED or self.scores.size > REMEMBERED_SCORES:
             self.forget()
         new = [w for w in words if w not in self.known]
         made = [self.scores]
-        for k in range(0, len(new), 20_000):
-            part = new[k : k + 20_000]
+        size = max(1, SCORES // len(self.model.languages))
+        for k in range(0, len(new), size):
+            part = new[k : k + size]
             made.append(Lattice(part, self.model.pieces).scores(self.model.chances, len(part)))
         self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new)), strict=True))
         self.scores = np.concatenate(made)
@@ -164,22 +168,34 @@ class WordScores:
 _scores: dict[int, WordScores] = {}
 
 
+def lowest_of_each(keys: DataFrame, most: int) -> DataFrame:
+    """The ``most`` rows of ``keys`` (doc_id, lang) with the lowest hashes in each language, without repeats.
+
+    A language's number of documents says below which hash about twice as many lie, so only these are ranked.
+    """
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    share = keys.groupBy("lang").agg((F.lit(2.0 * most + 20) / F.approx_count_distinct("doc_id")).alias("share"))
+    # One row for each language, so they can be broadcast.
+    low = keys.join(F.broadcast(share), "lang").where(place <= F.col("share")).select("doc_id", "lang").distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return low.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+
+
 def learn_languages(docs: DataFrame, model: bytes, max_documents: int = 2_000, turns: int = 3) -> LanguageModel:
-    """Learn from ``docs`` (doc_id, text, lang), of which at most ``max_documents`` are read: the lowest by a
-    hash of doc_id. ``model`` is the content of a SentencePiece model, whose pieces alone are used. Rows without
-    text or language are passed over. If none remains, the model knows no language."""
+    """Learn every language of ``docs`` (doc_id, text, lang), each from at most ``max_documents`` documents: its
+    lowest by a hash of doc_id. ``model`` is the content of a SentencePiece model, whose pieces alone are used.
+    Rows without doc_id, text or language are passed over. If none remains, the model knows no language."""
     pieces = Pieces(vocabulary(model))
-    sample = docs.where("text is not null and lang is not null").select("doc_id", "lang")
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).distinct()
-    # A bounded number of keys, so they can be broadcast.
-    chosen = docs.select("doc_id", "lang", "text").join(F.broadcast(sample), ["doc_id", "lang"])
-    languages = sorted(r["lang"] for r in sample.select("lang").distinct().collect())
+    sample = lowest_of_each(docs.where("doc_id is not null and text is not null and lang is not null").select("doc_id", "lang"), max_documents)
+    # A bounded number of keys for each language, so they can be broadcast. Written once, as each turn reads the texts.
+    chosen = stored(docs.select("doc_id", "lang", "text").join(F.broadcast(sample), ["doc_id", "lang"]))
+    languages = sorted(r["lang"] for r in chosen.select("lang").distinct().collect())
     chances = np.full((pieces.count + 1, len(languages)), 1 / pieces.count)
     chances[0] = UNKNOWN
     for _ in range(turns if languages else 0):
 
         def expect(batches: Iterator[pa.RecordBatch], chances: np.ndarray = chances) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(chances)
+            total, size = np.zeros_like(chances), max(1, SCORES // len(languages))
             for batch in batches:
                 own = np.array([languages.index(x) for x in batch.column(0).to_pylist()], np.int64)
                 for a, z in slices(batch.column(1), 1 << 20):
@@ -187,7 +203,8 @@ def learn_languages(docs: DataFrame, model: bytes, max_documents: int = 2_000, t
                     words = strings(coded.dictionary)
                     cell = coded.indices.to_numpy() * len(languages) + np.repeat(own[a:z], np.diff(bounds))
                     counts = np.bincount(cell, minlength=len(words) * len(languages)).reshape(-1, len(languages))
-                    total += Lattice(words, pieces).expected(chances, counts)
+                    for k in range(0, len(words), size):
+                        total += Lattice(words[k : k + size], pieces).expected(chances, counts[k : k + size])
             piece, language = np.nonzero(total)
             yield pa.record_batch([pa.array(piece), pa.array(language), pa.array(total[piece, language])], ["piece", "language", "n"])
 

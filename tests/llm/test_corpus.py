@@ -206,6 +206,19 @@ def test_rule_statistics_and_a_learned_rule(spark, docs, empty):
     assert quality_rules.judge(empty, labels)[0].count() == 0
 
 
+def test_rare_languages_are_learned_too(spark):
+    # Made-up texts: one document in a thousand is in another language, and one of that kind is repeated often.
+    rows = [(i, "the cat sat on the mat", "en") for i in range(3000)] + [(i, "der Hund und die Katze", "de") for i in range(3000, 3003)]
+    table = spark.createDataFrame(rows + [(4000, "le chat est sur la table", "fr")] * 2000 + [(None, "x", "it")], "doc_id bigint, text string, lang string")
+    model = language.learn_languages(table, vocabulary_file("piece_bpe_32k.model"), max_documents=20)
+    assert model.languages == ["de", "en", "fr"]
+    assert all(r.lang == r.lang_pred for r in language.identify(table.where("doc_id >= 2990"), model).collect())
+    keys = table.where("doc_id is not null").select("doc_id", "lang")
+    hashes = sorted((r.h, r.doc_id) for r in keys.where("lang = 'en'").selectExpr("doc_id", "xxhash64(doc_id) h").collect())
+    found = [(r.lang, r.doc_id) for r in language.lowest_of_each(keys, 20).collect()]
+    assert sorted(found) == sorted([("en", i) for _, i in hashes[:20]] + [("de", i) for i in range(3000, 3003)] + [("fr", 4000)])
+
+
 def test_languages_and_quality_on_held_out_documents(spark, data_dir, empty):
     table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = language.learn_languages(table.where("doc_id % 5 != 0"), vocabulary_file("piece_bpe_32k.model"), max_documents=300)
