@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dichot.llm.storage import stored
 from dichot.llm.text import Words, slices
 
 _CLASSES = {
@@ -57,6 +58,10 @@ def measures(texts: pa.Array) -> np.ndarray:
 
 #: The part of the estimated bad documents that is called bad; the rest stays good, being in doubt.
 CERTAIN = 0.97
+#: Shares of all documents between which bands are cut. The outermost values matter most, so the last bands are narrow.
+SHARES = sorted([*(k / 16 for k in range(1, 16)), 0.01, 0.03, 0.97, 0.99])
+#: Quantiles over all documents are off by one in this many of them at most.
+ACCURACY = 10_000
 
 
 @dataclass
@@ -71,15 +76,15 @@ class QualityModel:
         own = np.stack([np.searchsorted(c, v) for c, v in zip(self.cuts, values.T, strict=True)], 1)
         return own + np.arange(len(self.cuts)) * (self.cuts.shape[1] + 1)
 
+    def ranks(self, values: np.ndarray) -> np.ndarray:
+        return self.weights[self.bands(values)].sum(axis=1)
+
     def scores(self, values: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.weights[self.bands(values)].sum(axis=1) + self.bias)))
+        return 1 / (1 + np.exp(-(self.ranks(values) + self.bias)))
 
 
-def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, bands: int = 16, steps: int = 1_200, rate: float = 0.05, penalty: float = 1e-4) -> QualityModel:
+def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, cuts: np.ndarray, steps: int = 1_200, rate: float = 0.05, penalty: float = 1e-4) -> QualityModel:
     """Minimise the non-negative risk with the logistic loss by Adam steps over all rows."""
-    cuts = np.quantile(unlabelled, np.arange(1, bands) / bands, axis=0).T
-    # The outermost values matter most here, so the last bands are narrow.
-    cuts = np.sort(np.hstack([cuts, np.quantile(unlabelled, [0.01, 0.03, 0.97, 0.99], axis=0).T]), axis=1)
     model = QualityModel(cuts, np.zeros(cuts.shape[0] * (cuts.shape[1] + 1)), 0.0)
     good, mixed = model.bands(trusted), model.bands(unlabelled)
     size = len(model.weights)
@@ -98,9 +103,6 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, bands: int =
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
         move = rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         model.weights, model.bias = model.weights - move[:-1], model.bias - move[-1]
-    # The risk ranks documents well but leans towards good ones, so the prior sets where bad ones begin.
-    ranks = model.weights[mixed].sum(axis=1) + model.bias
-    model.bias -= np.quantile(ranks, (1 - prior) * CERTAIN)
     return model
 
 
@@ -119,22 +121,34 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 20_00
     """Learn from the texts of ``docs`` (doc_id, text) and ``labels`` (doc_id, quality 0 or 1).
 
     Trusted documents are those labelled 1, and the share of good ones is estimated by that among the labels;
-    which documents are bad is not used. Of the labelled and of all documents, at most ``max_documents`` each
-    are read: the lowest by a hash of doc_id. Null labels are passed over. If no document is labelled 1, the
-    model scores every text 0.5.
+    which documents are bad is not used. The weights are learned from at most ``max_documents`` each of the
+    labelled and of all documents: the lowest by a hash of doc_id. The bands, and where bad documents begin, follow
+    from all documents. Null labels are passed over. If no document is labelled 1, the model scores every text 0.5.
     """
     order = F.xxhash64("doc_id"), F.col("doc_id")
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").orderBy(*order).limit(max_documents)
-    others = docs.where("doc_id is not null").select("doc_id", F.lit(None).cast("int").alias("quality")).orderBy(*order).limit(max_documents)
-    # A bounded number of keys and, below, of measured rows.
-    rows = measured(docs.join(F.broadcast(known.union(others).select("doc_id").distinct()), "doc_id"))
+    rows = stored(measured(docs.where("doc_id is not null")))
+    others = rows.select("doc_id", F.lit(None).cast("int").alias("quality")).orderBy(*order).limit(max_documents)
+    # A bounded number of keys and of rows.
     marks = known.union(others).groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max(F.col("quality").isNull()).alias("other"))
     found = rows.join(F.broadcast(marks), "doc_id").collect()
     trusted = np.array([r["measures"] for r in found if r["quality"] == 1])
     if not len(trusted):
         return QualityModel(np.zeros((len(MEASURES), 0)), np.zeros(len(MEASURES)), 0.0)
     labelled = sum(r["quality"] is not None for r in found)
-    return fit(trusted, np.array([r["measures"] for r in found if r["other"]]), min(len(trusted) / labelled, 0.99))
+    prior = min(len(trusted) / labelled, 0.99)
+    cuts = rows.agg(*(F.percentile_approx(F.col("measures")[k], SHARES, ACCURACY).alias(m) for k, m in enumerate(MEASURES))).first()
+    model = fit(trusted, np.array([r["measures"] for r in found if r["other"]]), prior, np.array(cuts))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(0).flatten().to_numpy().reshape(-1, len(MEASURES))
+            yield pa.record_batch([pa.array(model.ranks(values))], ["rank"])
+
+    # The risk ranks documents well but leans towards good ones, so the prior sets where bad ones begin.
+    ranks = rows.select("measures").mapInArrow(rank, "rank double")
+    model.bias = -ranks.agg(F.percentile_approx("rank", (1 - prior) * CERTAIN, ACCURACY)).first()[0]
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

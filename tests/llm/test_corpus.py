@@ -233,3 +233,15 @@ def test_languages_and_quality_on_held_out_documents(spark, data_dir, empty):
     scored = quality_classifier.score_quality(table, scorer).join(labels.where("doc_id % 3 = 1"), "doc_id").collect()
     assert np.mean([(r.score >= 0.5) == r.quality for r in scored]) > 0.9
     assert quality_classifier.score_quality(blank, scorer).count() == 2
+
+
+def test_bands_and_threshold_of_quality_follow_from_all_documents(spark, data_dir):
+    import pyarrow as pa
+
+    table = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(data_dir, "sf0.01", "labels.parquet")).orderBy("doc_id").limit(100)
+    model = quality_classifier.learn_quality(table, labels, max_documents=100)
+    values = quality_classifier.measures(pa.array([r.text for r in table.select("text").collect()]))
+    assert np.allclose(model.cuts, np.quantile(values, quality_classifier.SHARES, axis=0, method="inverted_cdf").T)
+    bad = np.mean([1 - r.quality for r in labels.collect()])
+    assert abs(np.mean(model.scores(values) < 0.5) - bad * quality_classifier.CERTAIN) < 0.005
