@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dichot.llm import byte_bpe, fingerprints, language, lines, near_duplicates, packing, quality_classifier, quality_rules, repeats, token_files
+from dichot.llm import byte_bpe, fingerprints, language, lines, mixing, near_duplicates, packing, quality_classifier, quality_rules, repeats, token_files
 from dichot.llm.storage import scratch_path
 from dichot.session import ensure_package_on_workers
 from dichot.sources.tables import read_table
@@ -107,3 +107,12 @@ def classify_quality(spark: SparkSession, base: str) -> DataFrame:
     model = quality_classifier.learn_quality(docs.where(fold(3) != 1), read_table(spark, base, "labels").where(fold(3) != 1))
     scored = quality_classifier.score_quality(docs, model)
     return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def mix_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document go into a mix where sources in turn weigh 3, 1 and 2."""
+    docs = documents(spark, base, "source")
+    sources = sorted((r["source"] for r in docs.select("source").distinct().collect()), key=lambda s: (s is None, s))
+    mixed = mixing.mix(docs, {source: (3, 1, 2)[i % 3] for i, source in enumerate(sources)})
+    taken = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["words"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
