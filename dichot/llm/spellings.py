@@ -3,7 +3,8 @@
 Two words are near if one inserted, deleted or replaced letter turns one into the other. Such an edit touches at
 most one of two bigrams that do not overlap. So each word picks two disjoint rare bigrams, its pivots, and looks
 each up among the rarest bigrams of all other words: near words share a pivot of the one whose rare bigrams end
-first, at a place that the edit moves by one letter at most. Only words that meet there are compared.
+first. The edit stands before that pivot or behind it, so the letters on the other side, and with them the pivot's place
+from there, are the same. Only words that meet like this are compared.
 """
 
 from __future__ import annotations
@@ -50,8 +51,10 @@ def pivots(grams: list[int], costs: list[int]) -> tuple[list[int], list[int]]:
 
 
 def index_words(words: DataFrame, common: dict[str, int]) -> DataFrame:
-    """The rarest bigrams of ``words`` (word, n): word, n, size, last (the highest rank among them), and gram,
-    place and pivot for each. ``common`` says how often each bigram is found."""
+    """The rarest bigrams of ``words`` (word, n), each with the letters before it (``<``) and with those behind (``>``).
+
+    Returns word, n, size, last (the highest rank among them), gram, beside and pivot. ``common`` says how often each
+    bigram is found."""
     ranks = {gram: rank for rank, gram in enumerate(sorted(common, key=lambda g: (common[g], g)))}
     costs = [common[gram] for gram in ranks]
 
@@ -62,23 +65,19 @@ def index_words(words: DataFrame, common: dict[str, int]) -> DataFrame:
                 grams = [ranks[word[i : i + 2]] for i in range(len(word) - 1)]
                 rare, chosen = pivots(grams, [costs[g] for g in grams])
                 last = max(grams[i] for i in rare)
-                found += [(word, n, len(word), last, grams[i], i, i in chosen) for i in rare]
+                found += [(word, n, len(word), last, grams[i], side, i in chosen) for i in rare for side in ("<" + word[:i], ">" + word[i + 2 :])]
             columns = list(zip(*found, strict=True)) or [()] * 7
-            types = [pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.bool_()]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["word", "n", "size", "last", "gram", "place", "pivot"])
+            types = [pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.bool_()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["word", "n", "size", "last", "gram", "beside", "pivot"])
 
-    return words.select("word", "n").mapInArrow(index, "word string, n bigint, size int, last int, gram int, place int, pivot boolean")
+    return words.select("word", "n").mapInArrow(index, "word string, n bigint, size int, last int, gram int, beside string, pivot boolean")
 
 
 def near_pairs(indexed: DataFrame) -> DataFrame:
     """Each pair of near words once from either side: word, n, other, other_n."""
-    # Behind an edit a bigram stands one place further if a letter was added, and one less if one was taken.
-    moves = F.explode(F.array(*(F.struct(F.lit(s).alias("size"), F.lit(p).alias("place")) for s, p in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)))))
-    probes = indexed.where("pivot").select("*", moves.alias("move")).select(
-        F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"), "gram",
-        (F.col("size") + F.col("move.size")).alias("size"), (F.col("place") + F.col("move.place")).alias("place"),
-    )
-    met = indexed.join(probes, ["gram", "size", "place"]).where(
+    sizes = F.explode(F.array(*(F.col("size") + change for change in (-1, 0, 1))))
+    probes = indexed.where("pivot").select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.col("last").alias("other_last"), "gram", "beside", sizes.alias("size"))
+    met = indexed.join(probes, ["gram", "beside", "size"]).where(
         (F.col("other_last") <= F.col("last")) & (F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1)
     )
     sides = F.array(F.struct("word", "n", "other", "other_n"), F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")))
