@@ -20,6 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dichot.llm.memory import forget, remembered
 from dichot.llm.storage import stored
 from dichot.llm.text import mix, run_hashes, slices
 from dichot.llm.word_tokens import strings
@@ -33,6 +34,8 @@ REMEMBERED, REMEMBERED_SCORES = 1_000_000, 4_000_000
 #: Scores worked out at once.
 SCORES = 80_000
 SLICE_BYTES = 8 << 20
+#: How much less likely than usual, by its logarithm, a text's letters may be on average, and what any text may have on top.
+MARGIN, SLACK = 2.5, 20.0
 
 
 def vocabulary(model: bytes) -> dict[str, int]:
@@ -124,20 +127,26 @@ class Lattice:
         return out
 
     def expected(self, chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in each language, for words found ``counts`` times."""
+        """How often each piece is expected in each language, for words found ``counts`` times.
+
+        Two more rows have the logarithm of all these words' probability and the number of their letters."""
         before, behind = self.sums(chances), self.sums(chances, forward=False)
         weight = counts[self.owner] / behind[:, 0]
         share = before[self.word, self.start] * chances[self.piece] * behind[self.word, self.end] * weight[self.word]
-        return np.stack([np.bincount(self.piece, share[:, k], len(chances)) for k in range(chances.shape[1])], 1)
+        pieces = np.stack([np.bincount(self.piece, share[:, k], len(chances)) for k in range(chances.shape[1])], 1)
+        times = counts[self.owner]
+        return np.vstack([pieces, (np.log(behind[:, 0]) * times).sum(axis=0), self.sizes @ times])
 
 
 @dataclass
 class LanguageModel:
-    """``chances[piece, language]``; the first row is that of unknown letters."""
+    """``chances[piece, language]``; the first row is that of unknown letters. ``usual`` is the logarithm of a letter's
+    probability in each language, on average over the texts it was learned from."""
 
     languages: list[str]
     pieces: Pieces
     chances: np.ndarray
+    usual: np.ndarray
 
 
 class WordScores:
@@ -165,9 +174,6 @@ class WordScores:
         return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
 
 
-_scores: dict[int, WordScores] = {}
-
-
 def lowest_of_each(keys: DataFrame, most: int) -> DataFrame:
     """The ``most`` rows of ``keys`` (doc_id, lang) with the lowest hashes in each language, without repeats.
 
@@ -192,10 +198,12 @@ def learn_languages(docs: DataFrame, model: bytes, max_documents: int = 2_000, t
     languages = sorted(r["lang"] for r in chosen.select("lang").distinct().collect())
     chances = np.full((pieces.count + 1, len(languages)), 1 / pieces.count)
     chances[0] = UNKNOWN
+    usual = np.zeros(len(languages))
     for _ in range(turns if languages else 0):
 
         def expect(batches: Iterator[pa.RecordBatch], chances: np.ndarray = chances) -> Iterator[pa.RecordBatch]:
-            total, size = np.zeros_like(chances), max(1, SCORES // len(languages))
+            forget()
+            total, size = np.zeros((len(chances) + 2, len(languages))), max(1, SCORES // len(languages))
             for batch in batches:
                 own = np.array([languages.index(x) for x in batch.column(0).to_pylist()], np.int64)
                 for a, z in slices(batch.column(1), 1 << 20):
@@ -210,32 +218,32 @@ def learn_languages(docs: DataFrame, model: bytes, max_documents: int = 2_000, t
 
         # As many rows as the vocabulary has pieces, for each language.
         counts = chosen.select("lang", "text").mapInArrow(expect, "piece bigint, language bigint, n double").groupBy("piece", "language").agg(F.sum("n").alias("n")).collect()
-        new = np.full_like(chances, SMOOTHING)
+        total = np.zeros((len(chances) + 2, len(languages)))
         for piece, language, n in counts:
-            new[piece, language] += n
+            total[piece, language] = n
+        new, usual = total[:-2] + SMOOTHING, total[-2] / np.maximum(total[-1], 1)
         chances = new / new[1:].sum(axis=0)
         chances[0] = UNKNOWN
-    return LanguageModel(languages, pieces, chances)
+    return LanguageModel(languages, pieces, chances, usual)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` (text and any others) with ``lang_pred`` and ``score``, the language's probability.
+    """``docs`` (text and any others) with ``lang_pred``, ``score``, the language's probability among those learned, and
+    ``fits``, whether the text reads like that language at all.
 
-    Both are replaced where ``docs`` has them. A text that is null or has no letter gets ``und`` and the score 0,
+    These are replaced where ``docs`` has them. A text that is null or has no letter gets ``und`` and the score 0,
     and so does every text if the model knows no language.
     Ties go to the language that comes first in the alphabet.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "fits")
     if not model.languages:
-        return docs.select("*", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select("*", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("fits"))
     at = docs.columns.index("text")
     sent = docs.sparkSession.sparkContext.broadcast(model)
     key = hash(model.chances.tobytes())
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _scores:
-            _scores.clear()
-            _scores[key] = WordScores(sent.value)
+        known = remembered(("languages", key), lambda: WordScores(sent.value))
         languages = np.array([*sent.value.languages, "und"], object)
         for batch in batches:
             for a, z in slices(batch.column(at), SLICE_BYTES):
@@ -243,13 +251,17 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 coded, bounds = words_of(part.column(at))
                 words = strings(coded.dictionary)
                 scores = np.zeros((bounds[-1] + 1, len(languages) - 1))
-                np.cumsum(_scores[key].of(words)[coded.indices.to_numpy()], axis=0, out=scores[1:])
+                np.cumsum(known.of(words)[coded.indices.to_numpy()], axis=0, out=scores[1:])
                 total = scores[bounds[1:]] - scores[bounds[:-1]]
                 best = total.argmax(axis=1)
                 chance = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
                 letters = pc.fill_null(pc.match_substring_regex(part.column(at), r"\p{L}"), False).to_numpy(zero_copy_only=False)
+                sizes = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words))[coded.indices.to_numpy()])])
+                size = sizes[bounds[1:]] - sizes[bounds[:-1]]
+                fits = letters & (total.max(axis=1) >= (sent.value.usual[best] - MARGIN) * size - SLACK)
                 best = np.where(letters, best, len(languages) - 1)
-                yield pa.record_batch([*part.columns, pa.array(languages[best], pa.string()), pa.array(np.where(letters, chance, 0.0))], [*part.schema.names, "lang_pred", "score"])
+                found = [pa.array(languages[best], pa.string()), pa.array(np.where(letters, chance, 0.0)), pa.array(fits)]
+                yield pa.record_batch([*part.columns, *found], [*part.schema.names, "lang_pred", "score", "fits"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(predict, f"{fields}, lang_pred string, score double")
+    return docs.mapInArrow(predict, f"{fields}, lang_pred string, score double, fits boolean")

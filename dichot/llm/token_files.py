@@ -21,21 +21,21 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dichot.llm.memory import forget
 from dichot.llm.packing import closed
 from dichot.llm.storage import stored
 from dichot.llm.text import slices
-from dichot.llm.word_tokens import encoder, forget_encoders
+from dichot.llm.word_tokens import encoder
 
 MARK = b"TOKBITS1"
 NO_ID = np.iinfo(np.int64).min
-#: Text bytes in a block, and blocks in a file.
-BLOCK_BYTES, FILE_BLOCKS = 4 << 20, 16
-#: Words that a worker remembers; sorting the texts leaves it less room than packing does.
-REMEMBERED = 500_000
+#: Text bytes encoded at once; bytes of ids in a block, two for each, and blocks in a file.
+TEXT_BYTES, BLOCK_BYTES, FILE_BLOCKS = 8 << 20, 2 << 20, 16
 
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
@@ -89,23 +89,34 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, vocabulary: int, en
     """Encode ``docs`` (doc_id, text), close each with ``end_id`` and write them to ``path`` by ascending doc_id.
 
     ``tokenizer`` is the definition of a ``tokenizers`` model with ids below ``vocabulary``. Null texts are
-    empty. Documents without a doc_id come first and repeated doc_ids side by side, ordered by text. Other
+    empty. Documents without a doc_id come first and repeated doc_ids side by side, ordered by a hash of the text. Other
     columns are not used. No documents give a folder without blocks.
     """
     bits = max(1, (vocabulary - 1).bit_length())
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, z in slices(batch.column(2), TEXT_BYTES):
+                ids, bounds = closed(*encoder(tokenizer).encode(batch.column(2)[a:z]), end_id)
+                packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), z - a, [None, pa.py_buffer(2 * bounds), pa.py_buffer(ids.astype("<u2"))])
+                yield pa.record_batch([*(batch.column(i)[a:z] for i in (0, 1)), packed.cast(pa.binary())], ["doc_id", "place", "ids"])
+
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         file, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            doc_ids, texts = batch.column(0).fill_null(int(NO_ID)).to_numpy(), batch.column(1)
-            for a, z in slices(texts, BLOCK_BYTES):
-                ids, bounds = closed(*encoder(tokenizer, REMEMBERED).encode(texts[a:z]), end_id)
+            doc_ids, every = batch.column(0).fill_null(int(NO_ID)).to_numpy(), batch.column(1)
+            for a, z in slices(every, BLOCK_BYTES):
+                part = every[a:z]
+                bounds = np.concatenate([[0], np.cumsum(pc.binary_length(part).to_numpy())]) // 2
+                ids = np.frombuffer(b"".join(part.to_pylist()), "<u2").astype(np.uint32)
                 yield pa.record_batch([pa.array([block_bytes(file, number, bits, doc_ids[a:z], ids, bounds)], pa.binary())], ["block"])
                 number += 1
 
-    rows = docs.select("doc_id", "text")
+    # Encoded where they are read, since ids take half the room of texts when they are dealt and ordered.
+    rows = stored(docs.select("doc_id", F.xxhash64("text").alias("place"), "text").mapInArrow(encoded, "doc_id bigint, place bigint, ids binary"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(parts, "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
+    ordered = rows.repartitionByRange(parts, "doc_id", "place").sortWithinPartitions("doc_id", "place", "ids").select("doc_id", "ids")
     # A binary value cast to a string keeps its bytes, and the text writer copies them as they are.
     lines = ordered.mapInArrow(packed, "block binary").select(F.col("block").cast("string").alias("value"))
     lines.write.option("lineSep", "\n").option("maxRecordsPerFile", FILE_BLOCKS).text(path)
@@ -116,7 +127,7 @@ def read_documents(files: DataFrame, name: str, kind: str, column: Callable[[Blo
     ``column`` makes of its block, under ``name``."""
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forget_encoders()
+        forget()
         for batch in batches:
             for content in batch.column(0):
                 before, first = 0, None

@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from dichot.llm.memory import remembered
+
 #: Unicode white space, as the splitting rules see it.
 SPACE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: Texts with a separator after white space, or with the mark used for cutting, are cut by PIECE.
@@ -30,10 +32,10 @@ REMEMBERED = 1_250_000
 class WordEncoder:
     """Encodes columns of texts to token ids, without special tokens."""
 
-    def __init__(self, definition: str, remembered: int = REMEMBERED):
+    def __init__(self, definition: str, most: int = REMEMBERED):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.remembered = remembered
+        self.most = most
         self.forget()
 
     def forget(self) -> None:
@@ -63,7 +65,7 @@ class WordEncoder:
         distinct = strings(coded.dictionary)
         number = list(map(self.known.get, distinct))
         if new := [x for x, n in zip(distinct, number, strict=True) if n is None]:
-            if len(self.known) + len(new) > self.remembered and self.known:
+            if len(self.known) + len(new) > self.most and self.known:
                 self.forget()
                 new, number = distinct, [None] * len(distinct)
             following = iter(range(len(self.known), len(self.known) + len(new)))
@@ -101,19 +103,6 @@ def _room(array: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate([array, np.zeros(max(size, 2 * len(array)) - len(array), array.dtype)])
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
-def forget_encoders() -> None:
-    """Give the worker's room back, for tasks that encode nothing."""
-    _encoders.clear()
-    pa.default_memory_pool().release_unused()
-
-
-def encoder(definition: str, remembered: int = REMEMBERED) -> WordEncoder:
+def encoder(definition: str, remembered_words: int = REMEMBERED) -> WordEncoder:
     """The worker's encoder for a tokenizer definition, kept between tasks."""
-    key = hash((definition, remembered))
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = WordEncoder(definition, remembered)
-    return _encoders[key]
+    return remembered(("words", hash((definition, remembered_words))), lambda: WordEncoder(definition, remembered_words))
