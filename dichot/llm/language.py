@@ -30,10 +30,10 @@ WORD = 24
 #: Probability of a letter that is no piece, and what is added to each piece's expected count.
 UNKNOWN, SMOOTHING = 1e-7, 0.05
 #: Words and scores, one for each language, that a worker remembers; beyond either the memory starts afresh.
-REMEMBERED, REMEMBERED_SCORES = 1_000_000, 4_000_000
+REMEMBERED, REMEMBERED_SCORES = 400_000, 4_000_000
 #: Scores worked out at once.
 SCORES = 80_000
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: How much less likely than usual, by its logarithm, a text's letters may be on average, and what any text may have on top.
 MARGIN, SLACK = 2.5, 20.0
 

@@ -5,6 +5,7 @@ another frees it."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable
 from typing import TypeVar
 
@@ -26,3 +27,5 @@ def forget() -> None:
     """Give the worker's room back, for tasks that remember nothing."""
     _kept.clear()
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc keeps freed memory unless told otherwise
+        trim(0)

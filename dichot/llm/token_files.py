@@ -36,6 +36,8 @@ MARK = b"TOKBITS1"
 NO_ID = np.iinfo(np.int64).min
 #: Text bytes encoded at once; bytes of ids in a block, two for each, and blocks in a file.
 TEXT_BYTES, BLOCK_BYTES, FILE_BLOCKS = 8 << 20, 2 << 20, 16
+#: Words that a worker remembers.
+REMEMBERED = 800_000
 
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
@@ -97,7 +99,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, vocabulary: int, en
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, z in slices(batch.column(2), TEXT_BYTES):
-                ids, bounds = closed(*encoder(tokenizer).encode(batch.column(2)[a:z]), end_id)
+                ids, bounds = closed(*encoder(tokenizer, REMEMBERED).encode(batch.column(2)[a:z]), end_id)
                 packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), z - a, [None, pa.py_buffer(2 * bounds), pa.py_buffer(ids.astype("<u2"))])
                 yield pa.record_batch([*(batch.column(i)[a:z] for i in (0, 1)), packed.cast(pa.binary())], ["doc_id", "place", "ids"])
 
