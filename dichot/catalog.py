@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dichot.plans import experiments, jobs
+from dichot.plans import experiments, holdout, jobs
 from dichot.operators import cleaning, gaussian, logistic, metrics, models, profiling, scoring, splits, traces, training
 from dichot.operators.kernels import KernelModel, logistic_sums, unpack_triu
 from dichot.session import default_parallelism, reliable_checkpoint
 from dichot.sources import csv_lines
+from dichot.sources.published import fresh_folder, publish, read_published
 from dichot.sources.tables import Tables
 
 # ---------------------------------------------------------------- shared inputs
@@ -34,6 +35,12 @@ def _labelled_unranked(spark: SparkSession, base: str) -> DataFrame:
     return training.labelled_rows(t.feature_rows, t.label_rows, t.datasets)
 
 
+def _keys(spark: SparkSession, base: str) -> DataFrame:
+    """The labelled rows with their positions but without features, for jobs that only pick rows."""
+    t = Tables(spark, base)
+    return training.labelled_set(t.feature_rows, t.label_rows, t.datasets, vectors=False)
+
+
 def _clean(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return cleaning.clean_feature_rows(t.feature_rows, t.datasets)
@@ -54,17 +61,25 @@ def _head_train(spark: SparkSession, base: str, rounding: str = "floor") -> Data
 # ---------------------------------------------------------------- cleaning and tables
 
 
-def clean_feature_rows(spark: SparkSession, base: str) -> DataFrame:
-    return _clean(spark, base)
+def clean_feature_rows(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean rows by data set, and the unusable ones with their reasons to ``quarantine`` beside them."""
+    t, out = Tables(spark, base), out_dir or fresh_folder(spark, "feature-rows")
+    publish(cleaning.quarantined_feature_rows(t.feature_rows, t.datasets), f"{out}/quarantine")
+    return publish(_clean(spark, base), f"{out}/clean", ["dataset_id"])
 
 
-def current_labels(spark: SparkSession, base: str) -> DataFrame:
-    return cleaning.current_labels(Tables(spark, base).label_rows)
+def current_labels(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the deliveries into the table of newest labels and return those that are 0 or 1."""
+    out = f"{out_dir or fresh_folder(spark, 'labels')}/newest"
+    merged = cleaning.upsert_current_labels(read_published(spark, out), Tables(spark, base).label_rows)
+    return cleaning.current_labels(publish(merged, out))
 
 
-def build_training_table(spark: SparkSession, base: str) -> DataFrame:
+def build_training_table(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the labelled rows with their positions by data set."""
     t = Tables(spark, base)
-    return training.build_training_table(t.feature_rows, t.label_rows, t.datasets)
+    table = training.build_training_table(t.feature_rows, t.label_rows, t.datasets)
+    return publish(table, out_dir or fresh_folder(spark, "training"), ["dataset_id"])
 
 
 def attach_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -89,27 +104,27 @@ def add_bias(spark: SparkSession, base: str, bias: float = 1.0) -> DataFrame:
 
 
 def head_split(spark: SparkSession, base: str) -> DataFrame:
-    return splits.head_split(_labelled(spark, base), "floor")
+    return splits.head_split(_keys(spark, base), "floor")
 
 
 def random_split(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
-    return splits.random_split(_labelled(spark, base), seed)
+    return splits.random_split(_keys(spark, base), seed)
 
 
 def repeated_splits(spark: SparkSession, base: str, seed: int = 7, reps: int = 30) -> DataFrame:
-    return splits.repeated_splits(_labelled(spark, base), seed, reps)
+    return splits.repeated_splits(_keys(spark, base), seed, reps)
 
 
 def take_prefix(spark: SparkSession, base: str, m: int = 100) -> DataFrame:
-    return splits.take_prefix(_labelled(spark, base), m)
+    return splits.take_prefix(_keys(spark, base), m)
 
 
 def nested_prefixes(spark: SparkSession, base: str, start: int = 65, step: int = 50) -> DataFrame:
-    return splits.nested_prefixes(_labelled(spark, base), start, step)
+    return splits.nested_prefixes(_keys(spark, base), start, step)
 
 
 def sample_batches(spark: SparkSession, base: str, seed: int = 11, steps: int = 501, batch: int = 10) -> DataFrame:
-    return splits.sample_batches(_labelled(spark, base), seed, steps, batch)
+    return splits.sample_batches(_keys(spark, base), seed, steps, batch)
 
 
 # ---------------------------------------------------------------- class statistics
@@ -247,8 +262,10 @@ def training_trace(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- saved models
 
 
-def validate_models(spark: SparkSession, base: str) -> DataFrame:
+def validate_models(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Check every saved model and write the invalid ones with their reasons, for scoring jobs to skip."""
     t = Tables(spark, base)
+    publish(models.quarantined_models(t.models, t.datasets), out_dir or fresh_folder(spark, "invalid-models"))
     return models.validate_models(t.models, t.datasets)
 
 
@@ -257,8 +274,9 @@ def current_models(spark: SparkSession, base: str) -> DataFrame:
     return models.current_models(t.models, t.datasets)
 
 
-def write_weights(spark: SparkSession, base: str) -> DataFrame:
-    return models.write_weights(Tables(spark, base).models)
+def write_weights(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write every saved weight vector in long form and return the rows read back."""
+    return publish(models.long_weights(Tables(spark, base).models), out_dir or fresh_folder(spark, "weights"))
 
 
 def _current_scored(spark: SparkSession, base: str, family: str) -> DataFrame:
@@ -446,8 +464,13 @@ def read_labels(spark: SparkSession, base: str) -> DataFrame:
     return csv_lines.read_labels(Tables(spark, base).raw_lines)
 
 
-def ingest_csv_pairs(spark: SparkSession, base: str) -> DataFrame:
-    return csv_lines.ingest_csv_pairs(Tables(spark, base).raw_lines)
+def ingest_csv_pairs(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the aligned rows; beside them the rejected lines with their reasons and the line counts of each pair."""
+    out = out_dir or fresh_folder(spark, "csv-pairs")
+    lines = reliable_checkpoint(csv_lines.classify_line_pairs(Tables(spark, base).raw_lines))
+    publish(csv_lines.rejected_lines(lines), f"{out}/quarantine")
+    publish(csv_lines.line_counts(lines), f"{out}/counts")
+    return publish(csv_lines.accepted_lines(lines), f"{out}/rows")
 
 
 def raw_file_report(spark: SparkSession, base: str) -> DataFrame:
@@ -492,22 +515,68 @@ def run_experiments(spark: SparkSession, base: str, out_dir: str | None = None)
     return experiments.run_experiments(ls, exps, out_dir or experiments.fresh_results_dir(spark))
 
 
+# ---------------------------------------------------------------- fits judged on held-out rows
+
+
+def _head_split(spark: SparkSession, base: str) -> DataFrame:
+    """Checkpointed rows of the data sets that have test rows, with is_test and train_pos."""
+    split = splits.with_head_split(_labelled(spark, base), "floor").where(F.col("n") > F.col("t"))
+    return reliable_checkpoint(_spread(split.select("dataset_id", "row_id", "is_test", "train_pos", "features", "label")), cache=True)
+
+
+def predict_holdout(spark: SparkSession, base: str) -> DataFrame:
+    return holdout.predict_holdout(_head_split(spark, base))
+
+
+def tune_penalty(spark: SparkSession, base: str) -> DataFrame:
+    return holdout.tune_penalty(_head_split(spark, base))
+
+
+def evaluate_csv_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return holdout.evaluate_pairs(csv_lines.ingest_csv_pairs(Tables(spark, base).raw_lines))
+
+
+def newton_check_weights(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return holdout.check_weights(csv_lines.ingest_csv_pairs(t.raw_lines), t.weight_files)
+
+
 # ---------------------------------------------------------------- production jobs
 
 
-def score_feature_rows_batch(spark: SparkSession, base: str) -> DataFrame:
+def production_model_report(spark: SparkSession, base: str) -> DataFrame:
+    """Size, calibration, accuracy and exact AUC of each production model over its data set's labelled rows."""
+    t = Tables(spark, base)
+    prod = scoring.scorable(models.production_models(t.models, t.datasets))
+    return metrics.score_report(scoring.score_rows(_labelled_unranked(spark, base), prod, keep=["label"]))
+
+
+def promote_models(spark: SparkSession, base: str, registry_path: str | None = None) -> DataFrame:
+    """Refit the production models and register those that predict the test rows better, tagged prod."""
+    t = Tables(spark, base)
+    prod = models.production_models(t.models, t.datasets)
+    above = t.models.agg(F.max("model_id")).first()[0] or 0
+    return holdout.promote(_head_split(spark, base), prod, registry_path or fresh_folder(spark, "registry"), above)
+
+
+def score_feature_rows_batch(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the production models' predictions by data set; a rerun takes the place of the previous output."""
+    return publish(_production_scores(spark, base), out_dir or fresh_folder(spark, "predictions"), ["dataset_id"])
+
+
+def _production_scores(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return jobs.score_with_production(_clean(spark, base), t.models, t.datasets)
 
 
 def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return profiling.approx_quantiles(score_feature_rows_batch(spark, base), "dataset_id", "probability")
+    return profiling.approx_quantiles(_production_scores(spark, base), "dataset_id", "probability")
 
 
 def retrain_and_register(spark: SparkSession, base: str, registry_path: str | None = None) -> DataFrame:
-    """Refit both classifiers on all labelled rows; register them when ``registry_path`` is given."""
+    """Refit both classifiers on all labelled rows and add the fits to the model registry."""
     ls = reliable_checkpoint(_spread(_labelled(spark, base)), cache=True)
-    fitted = jobs.retrain(ls)
-    if registry_path is not None:
-        jobs.register(fitted, registry_path)
+    fitted = reliable_checkpoint(jobs.retrain(ls))
+    above = Tables(spark, base).models.agg(F.max("model_id")).first()[0] or 0
+    jobs.register(fitted, registry_path or fresh_folder(spark, "registry"), above=above)
     return fitted.select("dataset_id", "family", "n", "weights", "updates")

@@ -41,48 +41,26 @@ def feature_reason(features: str = "features", width: str = "width") -> F.Column
     )
 
 
-def classify_feature_rows(feature_rows: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Latest copy of every row_id with its data set's width and its invalidity reason."""
-    latest = latest_copy(feature_rows.select(*FEATURE_COLUMNS), "row_id", "loaded_at")
+def classify_feature_rows(feature_rows: DataFrame, datasets: DataFrame, columns: list[str] = FEATURE_COLUMNS) -> DataFrame:
+    """``columns`` of the latest copy of every row_id, and ``reason``: why it cannot be used, or null.
+
+    Every copy is judged where it is read. Vectors are shuffled only if ``columns`` has them.
+    """
     widths = datasets.select("dataset_id", F.col("width").cast("int").alias("width"))
-    return latest.join(widths, "dataset_id", "left").withColumn("reason", feature_reason())
+    kept = list(dict.fromkeys(["row_id", *columns, "loaded_at"]))
+    judged = feature_rows.join(widths, "dataset_id", "left").select(*kept, feature_reason().alias("reason"))
+    return latest_copy(judged, "row_id", "loaded_at").select(*columns, "reason")
 
 
-def clean_feature_rows(feature_rows: DataFrame, datasets: DataFrame) -> DataFrame:
+def clean_feature_rows(feature_rows: DataFrame, datasets: DataFrame, columns: list[str] = FEATURE_COLUMNS) -> DataFrame:
     """Latest copy per row_id, kept when its features are present, full width and finite."""
-    return classify_feature_rows(feature_rows, datasets).where(F.col("reason").isNull()).select(*FEATURE_COLUMNS)
+    return classify_feature_rows(feature_rows, datasets, columns).where(F.col("reason").isNull()).select(*columns)
 
 
 def quarantined_feature_rows(feature_rows: DataFrame, datasets: DataFrame) -> DataFrame:
     """The row_ids whose latest copy is unusable, with the reason."""
-    return (
-        classify_feature_rows(feature_rows, datasets)
-        .where(F.col("reason").isNotNull())
-        .select("row_id", "dataset_id", "reason", "loaded_at")
-    )
-
-
-def write_clean_feature_rows(
-    feature_rows: DataFrame, datasets: DataFrame, clean_path: str, quarantine_path: str
-) -> dict[str, int]:
-    """Write the clean table partitioned by dataset_id and the quarantine beside it.
-
-    Both writes overwrite, so a rerun over the same deliveries gives the same
-    tables. The classification is checkpointed once so both outputs come from
-    a single deduplication pass.
-    """
-    from dichot.session import reliable_checkpoint
-
-    classified = reliable_checkpoint(classify_feature_rows(feature_rows, datasets))
-    clean = classified.where(F.col("reason").isNull()).select(*FEATURE_COLUMNS)
-    bad = classified.where(F.col("reason").isNotNull()).select("row_id", "dataset_id", "reason", "loaded_at")
-    clean.write.mode("overwrite").partitionBy("dataset_id").parquet(clean_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    spark = classified.sparkSession
-    return {
-        "clean": spark.read.parquet(clean_path).count(),
-        "quarantined": spark.read.parquet(quarantine_path).count(),
-    }
+    classified = classify_feature_rows(feature_rows, datasets, ["row_id", "dataset_id", "loaded_at"])
+    return classified.where(F.col("reason").isNotNull()).select("row_id", "dataset_id", "reason", "loaded_at")
 
 
 def latest_labels(label_rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dichot.functions.arrays import all_finite, dot
+from dichot.functions.arrays import dot
 from dichot.operators.kernels import KernelModel, moment_layout, moment_sums, unpack_triu
 
 RIDGE = 1e-6
@@ -177,19 +177,6 @@ def fit_gaussian(train: DataFrame, ridge: float = RIDGE) -> DataFrame:
 # ---------------------------------------------------------------- saved models
 
 
-def gaussian_valid(g: str = "gaussian", width: str = "width") -> F.Column:
-    """Priors of length 2, two means of length d and a d x d covariance, all finite."""
-    gc, w = F.col(g), F.col(width)
-    return (
-        gc.isNotNull()
-        & (F.size(gc["priors"]) == 2) & all_finite(gc["priors"])
-        & (F.size(gc["means"]) == 2)
-        & F.forall(gc["means"], lambda m: m.isNotNull() & (F.size(m) == w) & all_finite(m))
-        & (F.size(gc["cov"]) == w)
-        & F.forall(gc["cov"], lambda r: r.isNotNull() & (F.size(r) == w) & all_finite(r))
-    )
-
-
 LINEAR_SCHEMA = T.StructType([
     T.StructField("v", T.ArrayType(T.DoubleType())),
     T.StructField("c", T.DoubleType()),

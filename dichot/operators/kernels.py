@@ -31,17 +31,30 @@ DRIVER_SLOT_BUDGET = 4_000_000
 
 @dataclass
 class KernelModel:
-    """One model of a kernel pass: which rows it takes and its current weights."""
+    """One model of a kernel pass: which rows it takes and its current weights.
+
+    Of its key's rows a model takes those ranked below ``limit``. With ``fold`` = (k, folds), it leaves out every
+    row whose rank has the remainder k, or takes only these if ``held_out``.
+    """
 
     idx: int
     key: tuple
     limit: int | None = None
+    fold: tuple[int, int] | None = None
+    held_out: bool = False
     weights: np.ndarray | None = None
     bias: float = 1.0
     strict: bool = False
     shift: np.ndarray | None = None
     extra: dict = field(default_factory=dict)
 
+    def takes(self, ranks: np.ndarray | None, n: int) -> np.ndarray:
+        """Which of ``n`` rows with these ranks the model takes."""
+        taken = np.ones(n, dtype=bool) if self.limit is None else ranks < self.limit
+        if self.fold is not None:
+            taken &= (ranks % self.fold[1] == self.fold[0]) == self.held_out
+        return taken
+
 
 def _features_matrix(col: pa.ListArray, rows: np.ndarray) -> np.ndarray:
     """Gather the feature vectors of ``rows`` into an (m, d) matrix."""
@@ -197,7 +210,7 @@ def moment_sums(
         ranks = batch.column(rank_col).to_numpy(zero_copy_only=False) if rank_col else None
         for key, rows in rows_by_key.items():
             for m in by_key.get(key, ()):
-                sel = rows if m.limit is None else rows[ranks[rows] < m.limit]
+                sel = rows[m.takes(None if ranks is None else ranks[rows], len(rows))]
                 if len(sel) == 0:
                     continue
                 x = _features_matrix(feats, sel)
@@ -259,13 +272,10 @@ def logistic_sums(
                 continue
             x_all = _features_matrix(feats, rows)
             for m in live:
-                if m.limit is None:
-                    x, t = x_all, labels[rows]
-                else:
-                    mask = ranks[rows] < m.limit
-                    if not mask.any():
-                        continue
-                    x, t = x_all[mask], labels[rows][mask]
+                mask = m.takes(None if ranks is None else ranks[rows], len(rows))
+                if not mask.any():
+                    continue
+                x, t = (x_all, labels[rows]) if mask.all() else (x_all[mask], labels[rows][mask])
                 design = np.hstack([x, np.full((len(x), 1), m.bias)])
                 vec = design_sums(design, t, m.weights, hessian)
                 acc[m.idx] = acc[m.idx] + vec if m.idx in acc else vec
@@ -307,11 +317,8 @@ def score_counts(
             x_all = _features_matrix(feats, rows)
             t_all = labels[rows]
             for m in ms:
-                if m.limit is None:
-                    x, t = x_all, t_all
-                else:
-                    mask = ranks[rows] < m.limit
-                    x, t = x_all[mask], t_all[mask]
+                mask = m.takes(None if ranks is None else ranks[rows], len(rows))
+                x, t = (x_all, t_all) if mask.all() else (x_all[mask], t_all[mask])
                 if len(x) == 0:
                     continue
                 with np.errstate(invalid="ignore"):

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import math
 import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -132,14 +132,14 @@ def _iterate_in_tasks(
         out = []
         for st in states:
             m = st.model
-            keep = np.ones(len(pdf), dtype=bool) if m.limit is None else ranks < m.limit
+            keep = m.takes(ranks, len(pdf))
             if not keep.any():
                 continue
             x = feats[keep]
             design = np.hstack([x, np.full((len(x), 1), m.bias)])
             t = labels[keep]
             w = m.weights.copy()
-            local = FitState(KernelModel(m.idx, m.key, m.limit, w.copy(), m.bias, m.strict), st.alpha, n_rows=len(x))
+            local = FitState(replace(m, weights=w.copy()), st.alpha, n_rows=len(x))
             updates, converged = 0, False
             start = time.perf_counter()
             while True:

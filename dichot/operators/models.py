@@ -69,11 +69,9 @@ def valid_models(models: DataFrame, datasets: DataFrame) -> DataFrame:
     return classify_models(models, datasets).where(F.col("reason").isNull()).drop("reason")
 
 
-def write_model_quarantine(models: DataFrame, datasets: DataFrame, path: str) -> None:
-    """Write the invalid models with their reasons so scoring jobs skip them."""
-    classify_models(models, datasets).where(F.col("reason").isNotNull()).select(
-        "model_id", "dataset_id", "family", "reason"
-    ).write.mode("overwrite").parquet(path)
+def quarantined_models(models: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The invalid models with their reasons, for scoring jobs to skip."""
+    return validate_models(models, datasets).where(~F.col("valid")).drop("valid")
 
 
 def latest_per(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -109,20 +107,8 @@ def production_models(models: DataFrame, datasets: DataFrame) -> DataFrame:
     return latest_per(v, ["dataset_id"])
 
 
-def write_weights(models: DataFrame) -> DataFrame:
+def long_weights(models: DataFrame) -> DataFrame:
     """Long form of every stored weight vector: model_id, term, weight."""
     return models.where(F.col("weights").isNotNull()).select(
         "model_id", F.posexplode("weights").alias("term", "weight")
     ).select("model_id", F.col("term").cast("int"), "weight")
-
-
-def export_weights(models: DataFrame, path: str) -> dict[str, int]:
-    """Write the long weight table, read it back and count rows that differ."""
-    long = write_weights(models)
-    long.write.mode("overwrite").parquet(path)
-    back = models.sparkSession.read.parquet(path)
-    key = ["model_id", "term"]
-    a = long.withColumn("_w", F.coalesce(F.col("weight").cast("string"), F.lit("null")))
-    b = back.withColumn("_w", F.coalesce(F.col("weight").cast("string"), F.lit("null")))
-    diff = a.select(*key, "_w").exceptAll(b.select(*key, "_w")).count() + b.select(*key, "_w").exceptAll(a.select(*key, "_w")).count()
-    return {"rows": back.count(), "differences": diff}

@@ -16,23 +16,23 @@ from dichot.operators.cleaning import clean_feature_rows, current_labels, latest
 from dichot.operators.ordering import file_order_positions
 
 
-def labelled_rows(feature_rows: DataFrame, label_rows: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Clean rows paired with their current 0/1 label (no positions yet)."""
-    clean = clean_feature_rows(feature_rows, datasets).select(
-        "row_id", "dataset_id", "source_file", "line_no", "features"
-    )
+def labelled_rows(feature_rows: DataFrame, label_rows: DataFrame, datasets: DataFrame, vectors: bool = True) -> DataFrame:
+    """Clean rows paired with their current 0/1 label (no positions yet); without ``vectors``, no features."""
+    columns = ["row_id", "dataset_id", "source_file", "line_no"] + ["features"] * vectors
+    clean = clean_feature_rows(feature_rows, datasets, columns)
     labels = current_labels(label_rows).select("row_id", "label")
     return clean.join(labels, "row_id")
 
 
-def labelled_set(feature_rows: DataFrame, label_rows: DataFrame, datasets: DataFrame) -> DataFrame:
+def labelled_set(feature_rows: DataFrame, label_rows: DataFrame, datasets: DataFrame, vectors: bool = True) -> DataFrame:
     """Labelled rows with ``pos`` and ``n`` (the data set's labelled row count).
 
-    Columns: row_id, dataset_id, pos, features, label, n.
+    Columns: row_id, dataset_id, pos, features (with ``vectors``), label, n.
     """
-    rows = labelled_rows(feature_rows, label_rows, datasets)
+    rows = labelled_rows(feature_rows, label_rows, datasets, vectors)
     ranked = file_order_positions(rows, total="n")
-    return ranked.select("row_id", "dataset_id", "pos", "features", "label", F.col("n").cast("long"))
+    columns = ["row_id", "dataset_id", "pos"] + ["features"] * vectors + ["label"]
+    return ranked.select(*columns, F.col("n").cast("long"))
 
 
 def build_training_table(feature_rows: DataFrame, label_rows: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -40,14 +40,9 @@ def build_training_table(feature_rows: DataFrame, label_rows: DataFrame, dataset
     return labelled_set(feature_rows, label_rows, datasets).select("row_id", "dataset_id", "pos", "features", "label")
 
 
-def write_training_table(training: DataFrame, path: str) -> None:
-    """Write the training table partitioned by dataset_id (overwriting)."""
-    training.write.mode("overwrite").partitionBy("dataset_id").parquet(path)
-
-
 def number_rows(feature_rows: DataFrame, datasets: DataFrame) -> DataFrame:
     """Every clean row's 0-based position within its data set in file order."""
-    clean = clean_feature_rows(feature_rows, datasets).select("row_id", "dataset_id", "source_file", "line_no")
+    clean = clean_feature_rows(feature_rows, datasets, ["row_id", "dataset_id", "source_file", "line_no"])
     return file_order_positions(clean).select("row_id", "dataset_id", "pos")
 
 
@@ -58,7 +53,7 @@ def attach_labels(feature_rows: DataFrame, label_rows: DataFrame, datasets: Data
     no_label (clean row without any label) or no_features (a label whose
     row_id has no clean row).
     """
-    clean = clean_feature_rows(feature_rows, datasets).select("row_id", F.col("dataset_id").alias("_fds"))
+    clean = clean_feature_rows(feature_rows, datasets, ["row_id", "dataset_id"]).withColumnRenamed("dataset_id", "_fds")
     labels = latest_labels(label_rows).select(
         "row_id", F.col("dataset_id").alias("_lds"), F.col("label").cast("int").alias("label"), F.lit(True).alias("_has_label")
     )

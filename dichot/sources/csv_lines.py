@@ -19,7 +19,7 @@ from dichot.operators.joins import salted_join
 FEATURES_SUFFIX = "-features.csv"
 LABELS_SUFFIX = "-labels.csv"
 # A plain or exponent decimal number with an optional sign, ASCII digits only.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -45,7 +45,7 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _strip_cr(text: F.Column) -> F.Column:
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def distinct_lines(raw_lines: DataFrame, suffix: str) -> DataFrame:
@@ -146,27 +146,22 @@ def classify_line_pairs(raw_lines: DataFrame) -> DataFrame:
 
 def ingest_csv_pairs(raw_lines: DataFrame) -> DataFrame:
     """Aligned, validated rows of the accepted file pairs: stem, line_no, features, label."""
-    c = classify_line_pairs(raw_lines)
-    return c.where(F.col("reason").isNull()).select("stem", "line_no", F.col("values").alias("features"), "label")
+    return accepted_lines(classify_line_pairs(raw_lines))
 
 
-def quarantined_line_pairs(raw_lines: DataFrame) -> DataFrame:
-    return classify_line_pairs(raw_lines).where(F.col("reason").isNotNull()).select("stem", "line_no", "reason")
+def accepted_lines(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNull()).select("stem", "line_no", F.col("values").alias("features"), "label")
 
 
-def write_ingested(raw_lines: DataFrame, out_path: str, quarantine_path: str, counts_path: str) -> None:
-    """Write the aligned table, the quarantine and accepted/rejected line counts per pair."""
-    from dichot.session import reliable_checkpoint
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull()).select("stem", "line_no", "reason")
 
-    c = reliable_checkpoint(classify_line_pairs(raw_lines))
-    c.where(F.col("reason").isNull()).select("stem", "line_no", F.col("values").alias("features"), "label").write.mode(
-        "overwrite"
-    ).parquet(out_path)
-    c.where(F.col("reason").isNotNull()).select("stem", "line_no", "reason").write.mode("overwrite").parquet(quarantine_path)
-    c.groupBy("stem").agg(
-        F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("long").alias("n_accepted"),
-        F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).cast("long").alias("n_rejected"),
-    ).write.mode("overwrite").parquet(counts_path)
+
+def line_counts(classified: DataFrame) -> DataFrame:
+    """Accepted and rejected lines of each pair, from :func:`classify_line_pairs`."""
+    return classified.groupBy("stem").agg(
+        F.count_if(F.col("reason").isNull()).alias("n_accepted"), F.count_if(F.col("reason").isNotNull()).alias("n_rejected")
+    )
 
 
 def raw_file_report(raw_lines: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ TABLE_COLUMNS = {
     ],
     "label_rows": ["row_id", "dataset_id", "label", "labeled_at", "origin"],
     "raw_lines": ["file_path", "line_no", "text"],
+    "weight_files": ["check_id", "stem", "alpha", "bias_first", "weights"],
     "models": [
         "model_id", "dataset_id", "family", "solver", "alpha", "bias", "weights", "gaussian",
         "strict", "updates", "converged", "trained_at", "tag",
