@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dichot.plans import experiments, holdout, jobs
-from dichot.operators import cleaning, gaussian, logistic, metrics, models, profiling, scoring, splits, traces, training
+from dichot.operators import beside, cleaning, gaussian, logistic, metrics, models, profiling, scoring, splits, traces, training
 from dichot.operators.kernels import KernelModel, logistic_sums, unpack_triu
 from dichot.session import default_parallelism, reliable_checkpoint
 from dichot.sources import csv_lines
@@ -311,8 +311,7 @@ def predict_gaussian(spark: SparkSession, base: str) -> DataFrame:
 
 def gaussian_density(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    cur = scoring.scorable(models.current_of_family(t.models, t.datasets, models.GAUSSIAN))
-    return scoring.gaussian_log_densities(_clean(spark, base), cur)
+    return beside.gaussian_log_densities(_clean(spark, base), models.current_of_family(t.models, t.datasets, models.GAUSSIAN))
 
 
 # ---------------------------------------------------------------- accuracy of saved models

@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dichot.functions.arrays import dot
 from dichot.operators.kernels import KernelModel, moment_layout, moment_sums, unpack_triu
 
 RIDGE = 1e-6
@@ -177,63 +176,23 @@ def fit_gaussian(train: DataFrame, ridge: float = RIDGE) -> DataFrame:
 # ---------------------------------------------------------------- saved models
 
 
-LINEAR_SCHEMA = T.StructType([
-    T.StructField("v", T.ArrayType(T.DoubleType())),
-    T.StructField("c", T.DoubleType()),
-    T.StructField("logdet", T.DoubleType()),
-    T.StructField("whiten", T.ArrayType(T.ArrayType(T.DoubleType()))),
-    T.StructField("whitened_means", T.ArrayType(T.ArrayType(T.DoubleType()))),
-])
-
-
-@F.pandas_udf(LINEAR_SCHEMA)
-def gaussian_linear_form(priors: pd.Series, means: pd.Series, cov: pd.Series) -> pd.DataFrame:
-    """Per saved model: v, c of the log odds and the whitening L^-1 of C = L L'.
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def linear_form(priors: pd.Series, means: pd.Series, cov: pd.Series) -> pd.Series:
+    """Per saved model: v followed by c, so that the log odds are a dot product with (features, 1).
 
     One row per model (a d x d matrix each), never per data row.
     """
-    out = {"v": [], "c": [], "logdet": [], "whiten": [], "whitened_means": []}
+    out = []
     for pr, ms, cv in zip(priors, means, cov):
         c_mat = np.array([np.asarray(r, dtype=float) for r in cv])
         m0, m1 = np.asarray(ms[0], dtype=float), np.asarray(ms[1], dtype=float)
-        p0, p1 = float(pr[0]), float(pr[1])
         v = solve_spd(c_mat, m1 - m0)
         with np.errstate(divide="ignore", invalid="ignore"):
-            c = float(-v @ (m1 + m0) / 2.0 + np.log(p1) - np.log(p0))
-        try:
-            low = np.linalg.cholesky(c_mat)
-            inv_low = np.linalg.solve(low, np.eye(len(m0)))
-            logdet = float(2.0 * np.sum(np.log(np.diag(low))))
-        except np.linalg.LinAlgError:
-            sign, logdet = np.linalg.slogdet(c_mat)
-            w, q = np.linalg.eigh(c_mat)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                inv_low = (q / np.sqrt(w)).T
-            logdet = float(logdet) if sign > 0 else float("nan")
-        out["v"].append(v.tolist())
-        out["c"].append(c)
-        out["logdet"].append(logdet)
-        out["whiten"].append(inv_low.tolist())
-        out["whitened_means"].append([(inv_low @ m0).tolist(), (inv_low @ m1).tolist()])
-    return pd.DataFrame(out)
-
-
-def with_linear_form(models: DataFrame) -> DataFrame:
-    """Add the struct ``lin`` (v, c, logdet, whiten, whitened_means) to valid gaussian models."""
-    g = F.col("gaussian")
-    return models.withColumn("lin", gaussian_linear_form(g["priors"], g["means"], g["cov"]))
-
-
-def log_odds(features: str = "features") -> F.Column:
-    """v . x + c for rows joined to a model carrying ``lin``."""
-    return dot(F.col(features), F.col("lin.v")) + F.col("lin.c")
-
-
-def log_density(features: str, klass: int) -> F.Column:
-    """-(d ln 2 pi + ln det C + |L^-1 (x - m_k)|^2) / 2 for class ``klass``."""
-    x = F.col(features)
-    wx = F.transform(F.col("lin.whiten"), lambda row: dot(row, x))
-    wm = F.col("lin.whitened_means")[klass]
-    sq = F.aggregate(F.zip_with(wx, wm, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v)
-    d = F.size(x).cast("double")
-    return -(d * F.lit(math.log(2 * math.pi)) + F.col("lin.logdet") + sq) / F.lit(2.0)
+            c = -v @ (m1 + m0) / 2.0 + np.log(float(pr[1])) - np.log(float(pr[0]))
+        out.append([*v.tolist(), float(c)])
+    return pd.Series(out)
+
+
+def linear_weights(gaussian: str = "gaussian") -> F.Column:
+    g = F.col(gaussian)
+    return linear_form(g["priors"], g["means"], g["cov"])

@@ -6,26 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dichot.functions.arrays import decision, dot, sigmoid, with_bias
-from dichot.operators.gaussian import LINEAR_SCHEMA, log_density, log_odds, with_linear_form
+from dichot.operators.gaussian import linear_weights
 from dichot.operators.joins import salted_join
 from dichot.operators.models import GAUSSIAN, LOGISTIC
 
-MODEL_COLUMNS = ["model_id", "dataset_id", "family", "strict", "bias", "weights", "lin"]
+MODEL_COLUMNS = ["model_id", "dataset_id", "family", "strict", "bias", "weights"]
 
 
 def scorable(valid: DataFrame) -> DataFrame:
-    """Valid models of both families in one shape: logistic weights or Gaussian ``lin``."""
-    base = ["model_id", "dataset_id", "family", "strict", "bias", "weights", "gaussian"]
-    logit = valid.where(F.col("family") == F.lit(LOGISTIC)).select(*base).withColumn("lin", F.lit(None).cast(LINEAR_SCHEMA))
-    gauss = with_linear_form(valid.where(F.col("family") == F.lit(GAUSSIAN)).select(*base))
-    return logit.unionByName(gauss).select(*MODEL_COLUMNS)
-
-
-def score_expr(features: str = "features") -> F.Column:
-    """Class-1 score: x.w with the model's bias appended, or the Gaussian log odds."""
-    return F.when(
-        F.col("family") == F.lit(LOGISTIC), dot(with_bias(features, F.col("bias")), F.col("weights"))
-    ).otherwise(log_odds(features))
+    """Valid models of both families as linear forms: weights with the constant last, and what it multiplies."""
+    logit = valid.where(F.col("family") == F.lit(LOGISTIC)).select(*MODEL_COLUMNS)
+    gauss = valid.where(F.col("family") == F.lit(GAUSSIAN)).withColumn("weights", linear_weights()).withColumn("bias", F.lit(1.0))
+    return logit.unionByName(gauss.select(*MODEL_COLUMNS))
 
 
 def score_rows(rows: DataFrame, models: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -38,20 +30,7 @@ def score_rows(rows: DataFrame, models: DataFrame, keep: list[str] | None = None
     cols = list(dict.fromkeys(["row_id", "dataset_id", "features"] + keep))
     joined = salted_join(rows.select(*cols), models, ["dataset_id"])
     return (
-        joined.withColumn("z", score_expr())
+        joined.withColumn("z", dot(with_bias("features", F.col("bias")), F.col("weights")))
         .withColumn("probability", sigmoid("z"))
         .withColumn("prediction", decision("probability", F.col("strict")))
     )
-
-
-def gaussian_log_densities(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """One row per (row, class): log density under the class Gaussian."""
-    joined = salted_join(rows.select("row_id", "dataset_id", "features"), models, ["dataset_id"])
-    both = joined.select(
-        "row_id", "model_id",
-        F.explode(F.array(
-            F.struct(F.lit(0).alias("class"), log_density("features", 0).alias("log_density")),
-            F.struct(F.lit(1).alias("class"), log_density("features", 1).alias("log_density")),
-        )).alias("_d"),
-    )
-    return both.select("row_id", "model_id", "_d.class", "_d.log_density")

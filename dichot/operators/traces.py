@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dichot.functions.arrays import all_finite, decision, distance, dot, l2_norm, sigmoid, with_bias
-from dichot.operators.joins import salted_join
+from dichot.functions.arrays import all_finite, distance, l2_norm
+from dichot.operators.beside import confusion
 
 KEY = ["model_id", "run", "step"]
 
@@ -74,11 +74,8 @@ def convergence_curve(fit_traces: DataFrame, models: DataFrame, datasets: DataFr
         .where(F.col("bias").isNotNull() & (F.size("weights") == F.col("width") + 1) & all_finite("weights"))
         .select(*KEY, "dataset_id", "weights", "bias", "strict")
     )
-    rows = test_rows.select("row_id", "dataset_id", "features", "label")
-    joined = salted_join(rows, cps, ["dataset_id"])
-    p = sigmoid(dot(with_bias("features", F.col("bias")), F.col("weights")))
-    pred = decision(p, F.col("strict"))
-    return joined.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.avg((pred == F.col("label")).cast("double")).alias("accuracy"),
+    counts = confusion(test_rows.select("row_id", "dataset_id", "features", "label"), cps, KEY)
+    n_test = F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")
+    return counts.select(
+        "model_id", F.col("run").cast("int"), F.col("step").cast("int"), n_test.alias("n_test"), ((F.col("tp") + F.col("tn")) / n_test).alias("accuracy")
     )

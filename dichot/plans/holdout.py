@@ -19,6 +19,7 @@ from dichot.operators.joins import salted_join
 from dichot.operators.kernels import KernelModel, score_counts
 from dichot.operators.models import GAUSSIAN, LOGISTIC
 from dichot.operators.ordering import file_order_positions
+from dichot.operators.scoring import scorable
 from dichot.plans import jobs
 from dichot.session import default_parallelism, reliable_checkpoint
 
@@ -167,14 +168,10 @@ def promote(rows: DataFrame, production: DataFrame, registry_path: str, above: i
     """
     train, test = rows.where("not is_test"), rows.where("is_test")
     width = {key[0]: d for key, _, d in gaussian.group_shapes(train, ["dataset_id"])}
-    columns = ["model_id", "dataset_id", "family", "alpha", "bias", "strict", "weights"]
-    linear = gaussian.with_linear_form(production.where(F.col("family") == GAUSSIAN).select(*columns, "gaussian"))
-    saved = production.where(F.col("family") == LOGISTIC).select(*columns).unionByName(
-        linear.select(*columns[:-1], F.concat("lin.v", F.array("lin.c")).alias("weights"))
-    )
+    saved = scorable(production).join(production.select("model_id", "alpha"), "model_id")
     old = [r for r in saved.collect() if r["dataset_id"] in width]
     number = {r["dataset_id"]: i for i, r in enumerate(old)}
-    bias = [float(r["bias"]) if r["family"] == LOGISTIC else 1.0 for r in old]
+    bias = [float(r["bias"]) for r in old]
     alpha = [r["alpha"] if r["alpha"] is not None and math.isfinite(r["alpha"]) and r["alpha"] > 0 else logistic.ALPHA for r in old]
 
     starts = [

@@ -5,7 +5,8 @@ import math
 import numpy as np
 
 from dichot.functions.arrays import all_finite, decision, dot, sigmoid
-from dichot.operators import gaussian
+from dichot.operators.beside import confusion, gaussian_log_densities
+from dichot.operators.scoring import scorable, score_rows
 
 
 def test_sigmoid_and_decision_edges(spark):
@@ -28,38 +29,55 @@ def test_dot_and_finite_checks(spark):
     assert [r["f"] for r in rows] == [True, True, False, False]
 
 
+MODELS = (
+    "model_id long, dataset_id long, family string, strict boolean, bias double, weights array<double>, "
+    "gaussian struct<priors: array<double>, means: array<array<double>>, cov: array<array<double>>>"
+)
+ROWS = "row_id long, dataset_id long, features array<double>"
+
+
 def test_log_density_and_log_odds_agree_with_numpy(spark):
     rng = np.random.default_rng(0)
     d = 3
     a = rng.normal(size=(d, d))
     cov = a @ a.T + np.eye(d)
     m0, m1 = rng.normal(size=d), rng.normal(size=d) + 1
-    priors = [0.3, 0.7]
-    x = rng.normal(size=(5, d)) * 10
-    model = spark.createDataFrame(
-        [(1, {"priors": priors, "means": [m0.tolist(), m1.tolist()], "cov": cov.tolist()})],
-        "dataset_id long, gaussian struct<priors: array<double>, means: array<array<double>>, cov: array<array<double>>>",
-    )
-    rows = spark.createDataFrame([(i, 1, x[i].tolist()) for i in range(5)], "row_id long, dataset_id long, features array<double>")
-    joined = rows.join(gaussian.with_linear_form(model), "dataset_id")
-    out = joined.select(
-        "row_id", gaussian.log_density("features", 0).alias("l0"), gaussian.log_density("features", 1).alias("l1"),
-        gaussian.log_odds("features").alias("lo"),
-    ).orderBy("row_id").collect()
+    x = rng.normal(size=(50, d)) * 10
+    saved = {"priors": [0.3, 0.7], "means": [m0.tolist(), m1.tolist()], "cov": cov.tolist()}
+    model = spark.createDataFrame([(8, 1, "gaussian", False, None, None, saved)], MODELS)
+    rows = spark.createDataFrame([(i, 1, x[i].tolist()) for i in range(50)] + [(99, 2, [1.0])], ROWS).repartition(4)
+    odds = {r["row_id"]: r["z"] for r in score_rows(rows, scorable(model)).collect()}
+    found = {(r["row_id"], r["class"]): r["log_density"] for r in gaussian_log_densities(rows, model).collect()}
+    assert len(odds) == 50 and len(found) == 100
     inv = np.linalg.inv(cov)
     logdet = np.linalg.slogdet(cov)[1]
-    for r in out:
-        xi = x[r["row_id"]]
+    for i, xi in enumerate(x):
         dens = [-(d * math.log(2 * math.pi) + logdet + (xi - m) @ inv @ (xi - m)) / 2 for m in (m0, m1)]
-        assert math.isclose(r["l0"], dens[0], rel_tol=1e-9) and math.isclose(r["l1"], dens[1], rel_tol=1e-9)
-        assert math.isclose(r["lo"], dens[1] - dens[0] + math.log(0.7 / 0.3), rel_tol=1e-8, abs_tol=1e-8)
+        assert math.isclose(found[i, 0], dens[0], rel_tol=1e-9) and math.isclose(found[i, 1], dens[1], rel_tol=1e-9)
+        assert math.isclose(odds[i], dens[1] - dens[0] + math.log(0.7 / 0.3), rel_tol=1e-8, abs_tol=1e-8)
 
 
 def test_zero_prior_gives_infinite_log_odds(spark):
-    model = spark.createDataFrame(
-        [(1, {"priors": [1.0, 0.0], "means": [[0.0], [1.0]], "cov": [[1.0]]})],
-        "dataset_id long, gaussian struct<priors: array<double>, means: array<array<double>>, cov: array<array<double>>>",
-    )
-    rows = spark.createDataFrame([(0, 1, [0.5])], "row_id long, dataset_id long, features array<double>")
-    lo = rows.join(gaussian.with_linear_form(model), "dataset_id").select(gaussian.log_odds("features").alias("lo")).first()["lo"]
-    assert lo == -math.inf
+    saved = {"priors": [1.0, 0.0], "means": [[0.0], [1.0]], "cov": [[1.0]]}
+    model = spark.createDataFrame([(8, 1, "gaussian", False, None, None, saved)], MODELS)
+    scored = score_rows(spark.createDataFrame([(0, 1, [0.5])], ROWS), scorable(model)).first()
+    assert scored["z"] == -math.inf and scored["probability"] == 0.0 and scored["prediction"] == 0
+
+
+def test_confusion_of_many_models_at_once(spark, monkeypatch):
+    """More models than a group holds, data sets of different width, and ties at one half."""
+    monkeypatch.setattr("dichot.operators.beside.MODELS", 3)
+    rng = np.random.default_rng(1)
+    rows = [(i, i % 2, rng.integers(-2, 3, 2 + i % 2).astype(float).tolist(), int(rng.random() < 0.4)) for i in range(300)]
+    models = [(m, m % 3, rng.integers(-2, 3, 3 + m % 3 % 2).astype(float).tolist(), float(m % 2 + 1), m % 5 == 0) for m in range(20)]
+    models.append((20, 0, [math.nan, 0.0, 0.0], 1.0, False))
+    found = confusion(
+        spark.createDataFrame(rows, ROWS + ", label int").repartition(5),
+        spark.createDataFrame(models, "model_id long, dataset_id long, weights array<double>, bias double, strict boolean"), ["model_id"],
+    ).collect()
+    assert {r["model_id"] for r in found} == {m[0] for m in models if m[1] < 2}
+    for r in found:
+        _, key, w, bias, strict = models[r["model_id"]]
+        own = [(np.dot(x, w[:-1]) + bias * w[-1], t) for _, k, x, t in rows if k == key]
+        said = [(z > 0 if strict else z >= 0, t) for z, t in own]
+        assert tuple(r)[1:] == tuple(said.count(pair) for pair in ((True, 1), (True, 0), (False, 0), (False, 1)))
