@@ -18,7 +18,7 @@ share one pass.
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PARTIAL_SCHEMA = "model int, slot int, value double"
-DRIVER_SLOT_BUDGET = 4_000_000
+#: Numbers that one pass brings to the driver at most; more models take further passes.
+TOTALS_PER_PASS = 4_000_000
 
 
 @dataclass
@@ -65,9 +66,39 @@ def _features_matrix(col: pa.ListArray, rows: np.ndarray) -> np.ndarray:
     return values[start[:, None] + np.arange(d)[None, :]]
 
 
-def _group_rows(batch: pa.RecordBatch, key_cols: list[str]) -> dict[tuple, np.ndarray]:
-    cols = [batch.column(c).to_numpy(zero_copy_only=False) for c in key_cols]
-    if not cols or batch.num_rows == 0:
+@dataclass
+class SplitRows:
+    """Rows that are stored once and take part in many random splits.
+
+    ``df`` has experiment_id, features, label and ``splits``, an array of (rep, code) where a train row's code is its
+    place and a test row's is -place - 1. A kernel gets each row once and finds its splits in Python, so its key is
+    (experiment_id, rep). ``grids`` maps an experiment to the start and step of its training sizes and adds to the
+    key the first size that takes the row in.
+    """
+
+    df: DataFrame
+    test: bool = False
+    grids: dict[int, tuple[int, int]] | None = None
+
+    columns = ("experiment_id", "splits", "features", "label")
+
+    def groups(self, batch: pa.RecordBatch) -> dict[tuple, tuple[np.ndarray, np.ndarray]]:
+        lists = batch.column("splits")
+        rows = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+        rep, code = (np.asarray(c) for c in lists.flatten().flatten())
+        side = np.flatnonzero((code < 0) == self.test)
+        rows, rep, code = rows[side], rep[side], code[side]
+        place = -code - 1 if self.test else code
+        keys = [batch.column("experiment_id").to_numpy()[rows], rep]
+        if self.grids is not None:
+            start, step = (np.array([self.grids.get(int(e), (0, 1))[i] for e in keys[0]], dtype=np.int64) for i in (0, 1))
+            keys.append(np.where(place < start, 0, (place - start) // step + 1))
+        return {key: (rows[at], place[at]) for key, at in _grouped(keys).items()}
+
+
+def _grouped(cols: list[np.ndarray]) -> dict[tuple, np.ndarray]:
+    """The places of each combination of values."""
+    if not cols or len(cols[0]) == 0:
         return {}
     stacked = np.stack([c.astype(np.int64) for c in cols], axis=1)
     uniq, inverse = np.unique(stacked, axis=0, return_inverse=True)
@@ -106,29 +137,34 @@ def _by_key(models: list[KernelModel]) -> dict[tuple, list[KernelModel]]:
     return dict(grouped)
 
 
-def _run(df: DataFrame, key_cols: list[str], extra_cols: list[str], fold, models: list[KernelModel], slots: int) -> dict[int, np.ndarray]:
-    """Fold every partition with ``fold(batch, rows_by_key, acc, models_by_key)`` and merge.
+def _run(
+    df: DataFrame | SplitRows, key_cols: list[str], rank_col: str | None, fold, models: list[KernelModel]
+) -> dict[int, np.ndarray]:
+    """Fold every partition with ``fold(batch, groups, acc, models_by_key)`` and merge the sums on the cluster.
 
-    When partitions x slots is within :data:`DRIVER_SLOT_BUDGET`, the partials
-    are summed on the driver (one stage per pass, which matters for fits that
-    make thousands of passes); otherwise they are merged on the cluster by
-    ``groupBy(model, slot)`` first.
+    ``groups`` has the rows of each key and their ranks.
     """
     by_key = _by_key(models)
 
+    def groups(batch: pa.RecordBatch) -> dict[tuple, tuple[np.ndarray, np.ndarray | None]]:
+        ranks = batch.column(rank_col).to_numpy(zero_copy_only=False) if rank_col else None
+        found = _grouped([batch.column(c).to_numpy(zero_copy_only=False) for c in key_cols])
+        return {key: (rows, None if ranks is None else ranks[rows]) for key, rows in found.items()}
+
+    cols = list(dict.fromkeys([*key_cols, "features", "label", *([rank_col] if rank_col else [])]))
+    if isinstance(df, SplitRows):
+        groups, cols, df = replace(df, df=None).groups, df.columns, df.df
+
     def per_partition(batches):
         acc: dict[int, np.ndarray] = {}
         for batch in batches:
             if batch.num_rows:
-                rows = {k: v for k, v in _group_rows(batch, key_cols).items() if k in by_key}
+                rows = {k: v for k, v in groups(batch).items() if k in by_key}
                 if rows:
                     fold(batch, rows, acc, by_key)
         yield _emit(acc)
 
-    cols = list(dict.fromkeys(key_cols + extra_cols))
     partials = df.select(*cols).mapInArrow(per_partition, PARTIAL_SCHEMA)
-    if df.rdd.getNumPartitions() * slots <= DRIVER_SLOT_BUDGET:
-        return collect_slots(partials)
     return collect_slots(partials.groupBy("model", "slot").agg(F.sum("value").alias("value")))
 
 
@@ -146,7 +182,7 @@ def collect_slots(merged: DataFrame) -> dict[int, np.ndarray]:
     return out
 
 
-def waves(models: list[KernelModel], slots_per_model, budget: int = DRIVER_SLOT_BUDGET) -> list[list[KernelModel]]:
+def waves(models: list[KernelModel], slots_per_model, budget: int = TOTALS_PER_PASS) -> list[list[KernelModel]]:
     """Split models into waves whose collected totals stay within ``budget`` numbers."""
     out, cur, used = [], [], 0
     for m in models:
@@ -188,7 +224,7 @@ def moment_layout(d: int) -> dict[str, slice]:
 
 
 def moment_sums(
-    df: DataFrame,
+    df: DataFrame | SplitRows,
     models: list[KernelModel],
     key_cols: list[str],
     rank_col: str | None = None,
@@ -202,15 +238,12 @@ def moment_sums(
     rows' mean) is subtracted before squaring, so the covariance formed from
     these sums does not lose precision to cancellation.
     """
-    extra = ["features", "label"] + ([rank_col] if rank_col else [])
-
-    def fold(batch, rows_by_key, acc, by_key):
+    def fold(batch, groups, acc, by_key):
         feats = batch.column("features")
         labels = batch.column("label").to_numpy(zero_copy_only=False)
-        ranks = batch.column(rank_col).to_numpy(zero_copy_only=False) if rank_col else None
-        for key, rows in rows_by_key.items():
+        for key, (rows, ranks) in groups.items():
             for m in by_key.get(key, ()):
-                sel = rows[m.takes(None if ranks is None else ranks[rows], len(rows))]
+                sel = rows[m.takes(ranks, len(rows))]
                 if len(sel) == 0:
                     continue
                 x = _features_matrix(feats, sel)
@@ -230,7 +263,7 @@ def moment_sums(
 
     out: dict[int, np.ndarray] = {}
     for wave in waves(models, size):
-        out.update(_run(df, key_cols, extra, fold, wave, sum(size(m) for m in wave)))
+        out.update(_run(df, key_cols, rank_col, fold, wave))
     return out
 
 
@@ -248,7 +281,7 @@ def design_sums(design: np.ndarray, t: np.ndarray, w: np.ndarray, hessian: bool)
 
 
 def logistic_sums(
-    df: DataFrame,
+    df: DataFrame | SplitRows,
     models: list[KernelModel],
     key_cols: list[str],
     rank_col: str | None = None,
@@ -260,19 +293,16 @@ def logistic_sums(
     bias), then the upper triangle of sum p(1 - p) x x'. The penalty terms are
     added by the caller, once, after the merge.
     """
-    extra = ["features", "label"] + ([rank_col] if rank_col else [])
-
-    def fold(batch, rows_by_key, acc, by_key):
+    def fold(batch, groups, acc, by_key):
         feats = batch.column("features")
         labels = batch.column("label").to_numpy(zero_copy_only=False).astype(float)
-        ranks = batch.column(rank_col).to_numpy(zero_copy_only=False) if rank_col else None
-        for key, rows in rows_by_key.items():
+        for key, (rows, ranks) in groups.items():
             live = by_key.get(key, ())
             if not live:
                 continue
             x_all = _features_matrix(feats, rows)
             for m in live:
-                mask = m.takes(None if ranks is None else ranks[rows], len(rows))
+                mask = m.takes(ranks, len(rows))
                 if not mask.any():
                     continue
                 x, t = (x_all, labels[rows]) if mask.all() else (x_all[mask], labels[rows][mask])
@@ -286,7 +316,7 @@ def logistic_sums(
 
     out: dict[int, np.ndarray] = {}
     for wave in waves(models, size):
-        out.update(_run(df, key_cols, extra, fold, wave, sum(size(m) for m in wave)))
+        out.update(_run(df, key_cols, rank_col, fold, wave))
     return out
 
 
@@ -294,7 +324,7 @@ def logistic_sums(
 
 
 def score_counts(
-    df: DataFrame,
+    df: DataFrame | SplitRows,
     models: list[KernelModel],
     key_cols: list[str],
     rank_col: str | None = None,
@@ -304,20 +334,17 @@ def score_counts(
     A model scores z = (features, bias) . weights; class 1 at sigmoid(z) >= 0.5
     (> 0.5 when strict), NaN gives 0.
     """
-    extra = ["features", "label"] + ([rank_col] if rank_col else [])
-
-    def fold(batch, rows_by_key, acc, by_key):
+    def fold(batch, groups, acc, by_key):
         feats = batch.column("features")
         labels = batch.column("label").to_numpy(zero_copy_only=False)
-        ranks = batch.column(rank_col).to_numpy(zero_copy_only=False) if rank_col else None
-        for key, rows in rows_by_key.items():
+        for key, (rows, ranks) in groups.items():
             ms = by_key.get(key, ())
             if not ms:
                 continue
             x_all = _features_matrix(feats, rows)
             t_all = labels[rows]
             for m in ms:
-                mask = m.takes(None if ranks is None else ranks[rows], len(rows))
+                mask = m.takes(ranks, len(rows))
                 x, t = (x_all, t_all) if mask.all() else (x_all[mask], t_all[mask])
                 if len(x) == 0:
                     continue
@@ -342,5 +369,5 @@ def score_counts(
 
     out: dict[int, np.ndarray] = {}
     for wave in waves(models, size):
-        out.update(_run(df, key_cols, extra, fold, wave, sum(size(m) for m in wave)))
+        out.update(_run(df, key_cols, rank_col, fold, wave))
     return out

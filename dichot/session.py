@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import re
 import tempfile
@@ -10,7 +9,6 @@ import zipfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -63,9 +61,6 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "folder" if store.getFileStatus(place).isDirectory() else "file"
 
 
-TARGET_PARTITION_BYTES = 64 << 20
-
-
 def reliable_checkpoint(df: DataFrame, cache: bool = False) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
@@ -73,19 +68,11 @@ def reliable_checkpoint(df: DataFrame, cache: bool = False) -> DataFrame:
     keeps every later job short and lets a lost executor's partitions be
     re-read from shared storage instead of recomputed from the raw tables.
 
-    With ``cache``, the rows are also kept in executor memory, coalesced (no
-    shuffle) to about :data:`TARGET_PARTITION_BYTES` per partition: a fit
-    making thousands of passes then pays per pass for the data, not for
-    scheduling many near-empty tasks.
+    With ``cache``, the rows are also kept in executor memory.
     """
     checkpoint_dir(df.sparkSession)
     saved = df.checkpoint(eager=True)
     if cache:
-        if "features" in saved.columns:
-            values = saved.agg(F.sum(F.size("features") + F.lit(4))).collect()[0][0] or 0
-            wanted = max(1, math.ceil(values * 8 / TARGET_PARTITION_BYTES))
-            if wanted < saved.rdd.getNumPartitions():
-                saved = saved.coalesce(wanted)
         # Memory copy for fits that scan the rows many times; a lost block is
         # re-read from the checkpoint files, not recomputed from the sources.
         saved = saved.persist(StorageLevel.MEMORY_AND_DISK)
