@@ -182,12 +182,12 @@ def collect_slots(merged: DataFrame) -> dict[int, np.ndarray]:
     return out
 
 
-def waves(models: list[KernelModel], slots_per_model, budget: int = TOTALS_PER_PASS) -> list[list[KernelModel]]:
-    """Split models into waves whose collected totals stay within ``budget`` numbers."""
+def waves(models: list[KernelModel], slots_per_model) -> list[list[KernelModel]]:
+    """Split models into waves whose collected totals stay within :data:`TOTALS_PER_PASS` numbers."""
     out, cur, used = [], [], 0
     for m in models:
         s = slots_per_model(m)
-        if cur and used + s > budget:
+        if cur and used + s > TOTALS_PER_PASS:
             out.append(cur)
             cur, used = [], 0
         cur.append(m)

@@ -138,7 +138,7 @@ def test_waves_give_the_same_sums(spark, monkeypatch):
     df = _rows(spark, {1: (x, t), 2: _logit_data(14, n=30, d=3)})
     models = [KernelModel(i, (k,), weights=np.full(4, 0.01 * i)) for i, k in enumerate([1, 2, 1, 2])]
     whole = kernels.logistic_sums(df, models, ["dataset_id"])
-    monkeypatch.setattr(kernels, "DRIVER_SLOT_BUDGET", 12)
+    monkeypatch.setattr(kernels, "TOTALS_PER_PASS", 12)
     split = kernels.logistic_sums(df, models, ["dataset_id"])
     for i in whole:
         assert np.allclose(whole[i], split[i])
