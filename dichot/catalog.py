@@ -508,6 +508,10 @@ def batch_size_sweep(spark: SparkSession, base: str) -> DataFrame:
     return experiments.batch_size_sweep(*_experiment_inputs(spark, base))
 
 
+def learning_rate_sweep(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.learning_rate_sweep(*_experiment_inputs(spark, base))
+
+
 def run_experiments(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Run all registered experiments into ``out_dir`` (a fresh folder under the checkpoint folder by default)."""
     ls, exps = _experiment_inputs(spark, base)
@@ -527,6 +531,16 @@ def predict_holdout(spark: SparkSession, base: str) -> DataFrame:
     return holdout.predict_holdout(_head_split(spark, base))
 
 
+def classifier_differences(spark: SparkSession, base: str) -> DataFrame:
+    return holdout.classifier_differences(_head_split(spark, base), Tables(spark, base).datasets)
+
+
+def suspect_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Labels that both classifiers contradict when fitted without the row."""
+    rows = _labelled(spark, base).select("dataset_id", "row_id", "pos", "features", "label")
+    return holdout.suspect_labels(reliable_checkpoint(_spread(rows), cache=True))
+
+
 def tune_penalty(spark: SparkSession, base: str) -> DataFrame:
     return holdout.tune_penalty(_head_split(spark, base))
 
@@ -550,6 +564,11 @@ def production_model_report(spark: SparkSession, base: str) -> DataFrame:
     return metrics.score_report(scoring.score_rows(_labelled_unranked(spark, base), prod, keep=["label"]))
 
 
+def feature_drift(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return profiling.feature_drift(_clean(spark, base), models.production_models(t.models, t.datasets))
+
+
 def promote_models(spark: SparkSession, base: str, registry_path: str | None = None) -> DataFrame:
     """Refit the production models and register those that predict the test rows better, tagged prod."""
     t = Tables(spark, base)

@@ -371,3 +371,20 @@ def score_counts(
     for wave in waves(models, size):
         out.update(_run(df, key_cols, rank_col, fold, wave))
     return out
+
+
+def loss_sums(df: DataFrame, models: list[KernelModel], key_cols: list[str]) -> dict[int, np.ndarray]:
+    """Slots of every model: its rows and their summed log-loss, finite also where a probability rounds to 0 or 1."""
+    def fold(batch, groups, acc, by_key):
+        labels = batch.column("label").to_numpy(zero_copy_only=False)
+        for key, (rows, _) in groups.items():
+            x = _features_matrix(batch.column("features"), rows)
+            for m in by_key[key]:
+                z = x @ m.weights[:-1] + m.bias * m.weights[-1]
+                loss = np.logaddexp(0.0, np.where(labels[rows] == 1, -z, z)).sum()
+                acc[m.idx] = acc.get(m.idx, 0.0) + np.array([len(rows), loss])
+
+    out: dict[int, np.ndarray] = {}
+    for wave in waves(models, lambda m: 2):
+        out.update(_run(df, key_cols, None, fold, wave))
+    return out

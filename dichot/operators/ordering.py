@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dichot.session import reliable_checkpoint
+
 LINES_PER_BUCKET = 1 << 16
 ROWS_PER_HASH_BUCKET = 1 << 15
 TWO_POW_63 = float(2**63)
@@ -87,3 +89,24 @@ def hash_order_positions(
         bucketed, group_cols, ["_hash_bucket"], [F.col(hash_col).asc(), F.col("row_id").asc()], out=out
     )
     return ranked.drop("_hash_bucket")
+
+
+def running_sums(counts: DataFrame, keys: list[str], order: str, names: list[str]) -> DataFrame:
+    """Add ``<name>_below`` and ``<name>_total`` for each of ``names``: its sum over the rows of ``keys`` before this one
+    by ``order``, and over all of them.
+
+    No two rows may have equal keys and order. The rows are ordered over many partitions; each partition is summed by
+    itself and shifted by the sums of the earlier ones, so no task holds a whole key.
+    """
+    ordered = reliable_checkpoint(counts.repartitionByRange(*keys, order).withColumn("_part", F.spark_partition_id()))
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy(*keys, "_part").agg(*(F.sum(c).alias(c) for c in names)).select(
+        *keys, "_part",
+        *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_before") for c in names),
+        *(F.sum(c).over(whole).alias(f"{c}_total") for c in names),
+    )
+    lower = Window.partitionBy(*keys, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = ordered.select("*", *(F.coalesce(F.sum(c).over(lower), F.lit(0)).alias(f"_{c}_within") for c in names))
+    sums = {f"{c}_below": F.col(f"_{c}_before") + F.col(f"_{c}_within") for c in names}
+    return within.join(parts, [*keys, "_part"]).withColumns(sums).drop("_part", *(f"_{c}_{s}" for c in names for s in ("before", "within")))

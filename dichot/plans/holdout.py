@@ -8,10 +8,15 @@ and rows are scored in the JVM or counted by the scoring kernel.
 from __future__ import annotations
 
 import math
+from collections import Counter
+from functools import reduce
+from operator import add
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dichot.functions.arrays import decision, dot, sigmoid, with_bias
 from dichot.operators import gaussian, logistic, splits
@@ -55,6 +60,87 @@ def predict_holdout(rows: DataFrame) -> DataFrame:
     return scored.select("model", "row_id", "dataset_id", F.col("label").cast("int"), "probability", decision("probability").alias("prediction"))
 
 
+# ---------------------------------------------------------------- both classifiers on the same rows
+
+
+def side_by_side(rows: DataFrame, fits: list[tuple[tuple, np.ndarray, np.ndarray]], keys: list[str]) -> DataFrame:
+    """``rows`` with ``gaussian_probability`` and ``logistic_probability`` from the fits (key, Gaussian, logistic) of ``keys``."""
+    table = rows.sparkSession.createDataFrame(
+        [(*map(int, key), g.tolist(), w.tolist()) for key, g, w in fits],
+        ", ".join(f"{k} long" for k in keys) + ", _gaussian array<double>, _logistic array<double>",
+    )
+    design = with_bias("features", 1.0)
+    return salted_join(rows, table, keys).withColumns(
+        {f"{name}_probability": sigmoid(dot(design, f"_{name}")) for name in (GAUSSIAN, LOGISTIC)}
+    ).drop("_gaussian", "_logistic")
+
+
+@F.pandas_udf(T.DoubleType())
+def sign_test(wins: pd.Series, losses: pd.Series) -> pd.Series:
+    """Two-sided p-value that wins and losses are equally likely, exact for any counts; 1 without either.
+
+    Binomial terms are taken relative to the middle one, so none overflows. Those further than 20 roots of the count
+    from it are below 1e-300 and left out."""
+    out = []
+    for a, b in zip(wins, losses, strict=True):
+        n, least = int(a + b), int(min(a, b))
+        middle = n // 2
+        steps = np.arange(min(middle, math.isqrt(n) * 20 + 20))
+        terms = np.append(1.0, np.cumprod((middle - steps) / (n - middle + steps + 1.0)))
+        total = 2 * terms[::-1].sum() - (n % 2 == 0)
+        out.append(min(1.0, 2 * terms[middle - least:][::-1].sum() / total))
+    return pd.Series(out, dtype=float)
+
+
+def classifier_differences(rows: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Per data set, the test rows that both, only one or neither classifier predicts right, and a sign test on them."""
+    fits = {(name, m.key): m.weights for name, m in fit_both(rows.where("not is_test"))}
+    table = [(key, weights, fits[LOGISTIC, key]) for (name, key), weights in fits.items() if name == GAUSSIAN]
+    right = {name: decision(f"{name}_probability") == F.col("label") for name in (GAUSSIAN, LOGISTIC)}
+    counts = side_by_side(rows.where("is_test"), table, ["dataset_id"]).groupBy("dataset_id").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count_if(right[GAUSSIAN] & right[LOGISTIC]).alias("both_right"),
+        F.count_if(right[GAUSSIAN] & ~right[LOGISTIC]).alias("gaussian_only"),
+        F.count_if(~right[GAUSSIAN] & right[LOGISTIC]).alias("logistic_only"),
+    )
+    return counts.join(datasets.select("dataset_id", "kind", "width"), "dataset_id").select(
+        "dataset_id", "kind", "width", "n_test", "both_right", "gaussian_only", "logistic_only",
+        sign_test("gaussian_only", "logistic_only").alias("p_value"),
+    )
+
+
+def suspect_labels(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Rows whose label both classifiers contradict, fitted on the other folds of the data set.
+
+    ``rows`` has dataset_id, row_id, pos, features and label; a row's fold is the remainder of its position. The moments
+    of each fold are summed once, and a Gaussian fit adds up those of the other folds. Folds whose other folds have
+    fewer than 2 rows give no rows.
+    """
+    dealt = rows.withColumn("fold", F.col("pos") % folds)
+    shapes = gaussian.group_shapes(dealt, ["dataset_id", "fold"])
+    sizes, width = Counter(), {}
+    for (key, _), n, d in shapes:
+        sizes[key] += n
+        width[key,] = d
+    means = gaussian.group_means(dealt, ["dataset_id"], [(key, sizes[key[0]], d) for key, d in width.items()])
+    moments = gaussian.grouped_moments(dealt, ["dataset_id", "fold"], shapes, shift_of=lambda k: means[k[:1]])
+    plan = [(key, fold) for (key, fold), n, _ in shapes if sizes[key] - n >= 2]
+    newton = logistic.fit_newton(
+        dealt, [KernelModel(i, (key,), fold=(fold, folds), weights=np.zeros(width[key,] + 1)) for i, (key, fold) in enumerate(plan)],
+        ["dataset_id"], rank_col="pos",
+    )
+    fits = []
+    for (key, fold), state in zip(plan, newton, strict=True):
+        others = [moments[key, k] for k in range(folds) if k != fold and (key, k) in moments]
+        p = gaussian.params_from_moments(reduce(add, others))
+        fits.append(((key, fold), np.append(p.v, p.c), state.weights))
+    judged = side_by_side(dealt, fits, ["dataset_id", "fold"])
+    called = [decision(f"{name}_probability") for name in (GAUSSIAN, LOGISTIC)]
+    return judged.where((called[0] != F.col("label")) & (called[1] != F.col("label"))).select(
+        "row_id", "dataset_id", F.col("label").cast("int"), "gaussian_probability", "logistic_probability"
+    )
+
+
 # ---------------------------------------------------------------- cross-validation
 
 
