@@ -28,13 +28,14 @@ SURE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that ``lang`` names, and fill in missing languages.
 
-    A document goes if two languages are as likely, or if its letters are much less likely than usual in the best one. Repeated rows are
-    judged alike. If no document has a language, all go."""
+    A document goes if two languages are as likely, or if its letters are much less likely than usual in the best one.
+    Repeated rows are judged alike. If no document has a language, all go."""
     ensure_package_on_workers(spark)
     model = language.learn_languages(docs, vocabulary_file("piece_bpe_32k.model"))
 
     def known(docs: DataFrame) -> DataFrame:
-        found = language.identify(docs, model).where((F.col("lang_pred") != "und") & (F.col("score") >= SURE) & F.col("fits"))
+        sure = (F.col("lang_pred") != "und") & (F.col("score") >= SURE) & F.col("fits")
+        found = language.identify(docs, model).where(sure)
         return found.withColumn("lang", F.coalesce("lang", "lang_pred"))
 
     return apart(docs, known, "text", "lang")
