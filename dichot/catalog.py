@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dichot.plans import experiments, holdout, jobs
+from dichot.plans import backtest, experiments, holdout, jobs
 from dichot.operators import beside, cleaning, gaussian, logistic, metrics, models, profiling, scoring, splits, traces, training
 from dichot.operators.kernels import KernelModel, logistic_sums, unpack_triu
 from dichot.session import default_parallelism, reliable_checkpoint
@@ -500,6 +500,10 @@ def compare_classifiers(spark: SparkSession, base: str) -> DataFrame:
     return experiments.compare_classifiers(*_experiment_inputs(spark, base))
 
 
+def learning_curve_timing(spark: SparkSession, base: str) -> DataFrame:
+    return experiments.learning_curve_timing(*_experiment_inputs(spark, base))
+
+
 def compare_solvers(spark: SparkSession, base: str) -> DataFrame:
     return experiments.compare_solvers(*_experiment_inputs(spark, base))
 
@@ -541,6 +545,11 @@ def suspect_labels(spark: SparkSession, base: str) -> DataFrame:
     return holdout.suspect_labels(reliable_checkpoint(_spread(rows), cache=True))
 
 
+def monthly_backtest(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return backtest.monthly_backtest(t.feature_rows, t.label_rows, t.datasets)
+
+
 def tune_penalty(spark: SparkSession, base: str) -> DataFrame:
     return holdout.tune_penalty(_head_split(spark, base))
 

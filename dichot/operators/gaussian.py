@@ -40,17 +40,18 @@ class Moments:
     sum1: np.ndarray
     gram: np.ndarray
     shift: np.ndarray
+    seconds: float = 0.0
 
     def __add__(self, other: "Moments") -> "Moments":
         return Moments(self.n + other.n, self.n1 + other.n1, self.sum + other.sum, self.sum1 + other.sum1,
-                       self.gram + other.gram, self.shift)
+                       self.gram + other.gram, self.shift, self.seconds + other.seconds)
 
 
 def moments_from_slots(vec: np.ndarray, d: int, shift: np.ndarray) -> Moments:
     lay = moment_layout(d)
     return Moments(
         float(vec[lay["n"]][0]), float(vec[lay["n1"]][0]), vec[lay["sum"]], vec[lay["sum1"]],
-        unpack_triu(vec[lay["gram"]], d), shift,
+        unpack_triu(vec[lay["gram"]], d), shift, float(vec[lay["seconds"]][0]),
     )
 
 

@@ -17,6 +17,7 @@ share one pass.
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 from dataclasses import dataclass, field, replace
 
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 PARTIAL_SCHEMA = "model int, slot int, value double"
 #: Numbers that one pass brings to the driver at most; more models take further passes.
 TOTALS_PER_PASS = 4_000_000
+#: A rank that stands for the times a, a + 1, ..., b - 1 is a * SPAN + b.
+SPAN = 100_000
 
 
 @dataclass
@@ -35,7 +38,8 @@ class KernelModel:
     """One model of a kernel pass: which rows it takes and its current weights.
 
     Of its key's rows a model takes those ranked below ``limit``. With ``fold`` = (k, folds), it leaves out every
-    row whose rank has the remainder k, or takes only these if ``held_out``.
+    row whose rank has the remainder k, or takes only these if ``held_out``. With ``at``, ranks are spans of time
+    (see :data:`SPAN`), and the model takes the rows whose span has that time.
     """
 
     idx: int
@@ -43,6 +47,7 @@ class KernelModel:
     limit: int | None = None
     fold: tuple[int, int] | None = None
     held_out: bool = False
+    at: int | None = None
     weights: np.ndarray | None = None
     bias: float = 1.0
     strict: bool = False
@@ -54,6 +59,8 @@ class KernelModel:
         taken = np.ones(n, dtype=bool) if self.limit is None else ranks < self.limit
         if self.fold is not None:
             taken &= (ranks % self.fold[1] == self.fold[0]) == self.held_out
+        if self.at is not None:
+            taken &= (ranks // SPAN <= self.at) & (self.at < ranks % SPAN)
         return taken
 
 
@@ -213,13 +220,15 @@ def unpack_triu(vec: np.ndarray, d: int) -> np.ndarray:
 
 
 def moment_layout(d: int) -> dict[str, slice]:
-    """Slots of a moments vector: n, n1, sum, class-1 sum, upper-triangle Gram."""
+    """Slots of a moments vector: n, n1, sum, class-1 sum, upper-triangle Gram, seconds that the tasks took for it."""
+    end = 2 + 2 * d + triu_size(d)
     return {
         "n": slice(0, 1),
         "n1": slice(1, 2),
         "sum": slice(2, 2 + d),
         "sum1": slice(2 + d, 2 + 2 * d),
-        "gram": slice(2 + 2 * d, 2 + 2 * d + triu_size(d)),
+        "gram": slice(2 + 2 * d, end),
+        "seconds": slice(end, end + 1),
     }
 
 
@@ -246,6 +255,7 @@ def moment_sums(
                 sel = rows[m.takes(ranks, len(rows))]
                 if len(sel) == 0:
                     continue
+                start = time.perf_counter()
                 x = _features_matrix(feats, sel)
                 d = x.shape[1]
                 if m.shift is not None:
@@ -254,12 +264,12 @@ def moment_sums(
                 parts = [np.array([len(sel), one.sum()], dtype=float), x.sum(axis=0), x[one].sum(axis=0)]
                 if gram:
                     parts.append((x.T @ x)[np.triu_indices(d)])
-                vec = np.concatenate(parts)
+                vec = np.concatenate([*parts, [time.perf_counter() - start]])
                 acc[m.idx] = acc[m.idx] + vec if m.idx in acc else vec
 
     def size(m: KernelModel) -> int:
         d = int(m.extra["d"])
-        return 2 + 2 * d + (triu_size(d) if gram else 0)
+        return 3 + 2 * d + (triu_size(d) if gram else 0)
 
     out: dict[int, np.ndarray] = {}
     for wave in waves(models, size):
