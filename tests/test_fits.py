@@ -195,3 +195,19 @@ def test_newton_agrees_with_spark_ml(spark):
                             fitIntercept=False, tol=1e-12, maxIter=500)
     ml = lr.fit(spark.createDataFrame(flipped, ["features", "label"])).coefficients.toArray()
     assert np.allclose(s.weights, ml, rtol=1e-4, atol=1e-5)
+
+
+def test_gradient_fit_makes_many_updates_per_pass(spark, monkeypatch):
+    """Steps too long for these features make the weights swing for ever, so the fit runs up to its cap."""
+    x, t = _logit_data(28, n=60, d=2)
+    passes, run = [], kernels._run
+    monkeypatch.setattr(kernels, "_run", lambda *args: passes.append(1) or run(*args))
+    (s,) = logistic.fit_gd(_rows(spark, {1: (x, t)}, parts=2), [KernelModel(0, (1,), weights=np.zeros(3))], ["dataset_id"],
+                           rate_of=lambda st: 1 / 60, max_updates_of=lambda m: 300, in_task=False)
+    design, w = np.hstack([x, np.ones((60, 1))]), np.zeros(3)
+    for _ in range(300):
+        w = w - 1 / 60 * (design.T @ (1 / (1 + np.exp(-design @ w)) - t) + 0.1 * w)
+    assert np.allclose(s.weights, w, rtol=1e-8) and (s.updates, s.converged) == (300, False)
+    assert [step for step, _, _ in s.trace] == [0, *range(1, 300, 10)]
+    assert all(a[1] <= b[1] for a, b in zip(s.trace, s.trace[1:]))
+    assert len(passes) < 75
