@@ -1,10 +1,12 @@
 """Scoring expressions: sigmoid extremes, thresholds, Gaussian densities and log odds."""
 
 import math
+import tracemalloc
 
 import numpy as np
 
 from dichot.functions.arrays import all_finite, decision, dot, sigmoid
+from dichot.operators import beside
 from dichot.operators.beside import confusion, gaussian_log_densities
 from dichot.operators.scoring import scorable, score_rows
 
@@ -81,3 +83,17 @@ def test_confusion_of_many_models_at_once(spark, monkeypatch):
         own = [(np.dot(x, w[:-1]) + bias * w[-1], t) for _, k, x, t in rows if k == key]
         said = [(z > 0 if strict else z >= 0, t) for z, t in own]
         assert tuple(r)[1:] == tuple(said.count(pair) for pair in ((True, 1), (True, 0), (False, 0), (False, 1)))
+
+
+def test_counting_with_many_models_takes_little_memory():
+    rng = np.random.default_rng(3)
+    x, weights, labels = rng.normal(size=(10_000, 4)), rng.normal(size=(2_000, 5)), rng.integers(0, 2, 10_000)
+    counts = beside.Counts(np.arange(2_000)[:, None], weights, np.ones(2_000), np.zeros(2_000))
+    tracemalloc.start()
+    counts.add(np.arange(10_000), x, labels)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 64 << 20
+    for i in (0, 1_999):
+        positive, one = x @ weights[i, :4] + weights[i, 4] >= 0, labels == 1
+        assert counts.counts[i].tolist() == [(positive & one).sum(), (positive & ~one).sum(), (~positive & ~one).sum(), (~positive & one).sum()]
