@@ -211,3 +211,15 @@ def test_gradient_fit_makes_many_updates_per_pass(spark, monkeypatch):
     assert [step for step, _, _ in s.trace] == [0, *range(1, 300, 10)]
     assert all(a[1] <= b[1] for a, b in zip(s.trace, s.trace[1:]))
     assert len(passes) < 75
+
+
+def test_in_task_fit_holds_its_rows_in_little_memory(spark):
+    rows = spark.range(1_200_000).selectExpr("1L AS dataset_id", "array(id / 7D, 1D) AS features", "cast(id % 2 AS int) AS label")
+
+    def held(state, vec):  # the worker's memory in MB, in place of new weights
+        with open("/proc/self/statm") as f:
+            return np.full(3, int(f.read().split()[1]) * 4096 / 1e6)
+
+    states = logistic.new_states([KernelModel(0, (1,), weights=np.zeros(3))], lambda m: 0.1)
+    (s,) = logistic.iterate(rows, states, ["dataset_id"], None, lambda m: 1, held, False)
+    assert s.n_rows == 1_200_000 and s.weights[0] < 400
