@@ -19,7 +19,7 @@ from dichot.operators import gaussian, logistic
 from dichot.operators.cleaning import clean_feature_rows, current_labels, feature_reason, valid_label
 from dichot.operators.kernels import SPAN, KernelModel, moment_sums, score_counts, triu_size, waves
 from dichot.operators.models import GAUSSIAN, LOGISTIC
-from dichot.session import default_parallelism, reliable_checkpoint
+from dichot.session import laid_out, reliable_checkpoint
 
 
 def month_number(time: str) -> F.Column:
@@ -56,7 +56,7 @@ def known_rows(feature_rows: DataFrame, label_rows: DataFrame, datasets: DataFra
 
 
 def _saved(rows: DataFrame) -> DataFrame:
-    return reliable_checkpoint(rows.repartition(default_parallelism(rows.sparkSession), "row_id"), cache=True)
+    return reliable_checkpoint(laid_out(rows, "dataset_id"), cache=True)
 
 
 def monthly_backtest(feature_rows: DataFrame, label_rows: DataFrame, datasets: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from dichot.operators.models import GAUSSIAN, LOGISTIC
 from dichot.operators.ordering import file_order_positions
 from dichot.operators.scoring import scorable
 from dichot.plans import jobs
-from dichot.session import default_parallelism, reliable_checkpoint
+from dichot.session import laid_out, reliable_checkpoint
 
 PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
 FOLDS = 5
@@ -187,8 +187,7 @@ def _numbered(aligned: DataFrame) -> tuple[DataFrame, dict[int, str]]:
 
 
 def _saved(rows: DataFrame, *columns: str) -> DataFrame:
-    spread = rows.select(*columns).repartition(default_parallelism(rows.sparkSession))
-    return reliable_checkpoint(spread, cache=True)
+    return reliable_checkpoint(laid_out(rows, "dataset_id", "line_no").select(*columns), cache=True)
 
 
 def evaluate_pairs(aligned: DataFrame) -> DataFrame:

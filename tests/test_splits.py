@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dichot import catalog
 from dichot.operators import ordering, splits
 
 
@@ -99,3 +100,11 @@ def test_sample_batches_distinct_and_repeatable(spark):
     assert (per["count"] == per["nunique"]).all()
     assert set(per.loc[1]["count"]) == {10}
     assert set(per.loc[2]["count"]) == {min(10, 8 - 8 // 3)}
+
+
+def test_rows_of_a_data_set_lie_side_by_side(spark):
+    rows = spark.range(3_000).selectExpr("id AS row_id", "id % 30 AS dataset_id")
+    laid = catalog._spread(rows).selectExpr("dataset_id", "spark_partition_id() AS part").toPandas()
+    parts = laid["part"].nunique()
+    assert parts > 1 and len(laid) == 3_000
+    assert len(laid.drop_duplicates()) < 30 + parts
