@@ -97,3 +97,15 @@ def test_counting_with_many_models_takes_little_memory():
     for i in (0, 1_999):
         positive, one = x @ weights[i, :4] + weights[i, 4] >= 0, labels == 1
         assert counts.counts[i].tolist() == [(positive & one).sum(), (positive & ~one).sum(), (~positive & ~one).sum(), (~positive & one).sum()]
+
+
+def test_scoring_with_many_models_is_dealt_out_by_pairs(spark, monkeypatch):
+    monkeypatch.setattr("dichot.operators.joins.PAIRS_PER_TASK", 40)
+    rows = spark.range(50).selectExpr("id AS row_id", "1L AS dataset_id", "array(id - 20D) AS features")
+    models = spark.range(40).selectExpr(
+        "id AS model_id", "1L AS dataset_id", "'logistic' AS family", "false AS strict", "1D AS bias", "array(1D, cast(id AS double)) AS weights"
+    )
+    found = score_rows(rows, models, many_models=True).selectExpr("row_id", "model_id", "z", "spark_partition_id() AS part").toPandas()
+    assert len(found) == found[["row_id", "model_id"]].drop_duplicates().shape[0] == 2_000
+    assert (found["z"] == found["row_id"] - 20 + found["model_id"]).all()
+    assert found["part"].value_counts().max() <= 500
