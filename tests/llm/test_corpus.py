@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from dichot.llm import byte_bpe, fingerprints, language, lines, near_duplicates, packing, quality_classifier, quality_rules, repeats, token_files
+from dichot.llm import byte_bpe, fingerprints, language, lines, near_duplicates, packing, quality_classifier, quality_rules, repeats, token_files, word_tokens
 from dichot.llm.queries import SPLIT_PATTERN, vocabulary_file
 from dichot.llm.text import Words
 
@@ -153,6 +153,42 @@ def test_token_files_give_back_all_ids_in_order(spark, docs, empty, scratch):
     assert token_files.read_checksums(spark, os.path.join(scratch, "b")).count() == 0
 
 
+def test_token_files_of_many_documents_ascend(spark, scratch):
+    many = spark.range(3_000).selectExpr("if(id < 900, null, id * 7919 % 3001 - 1500) AS doc_id", "repeat(concat(id, ' b '), int(id % 5)) AS text")
+    token_files.write_tokens(many.repartition(4), scratch + "/a", vocabulary_file("byte_bpe_50k.json").decode(), 50_257, 0)
+    found = sorted(token_files.read_checksums(spark, scratch + "/a").collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == sorted((r.doc_id for r in many.collect()), key=lambda i: (i is not None, i or 0))
+    files = token_files.token_files(spark, scratch + "/a").collect()
+    sizes = [sum(len(b.doc_ids) for b in token_files.blocks(f.content)) for f in files]
+    assert len(files) == 8 and max(sizes) < 600  # documents without a doc_id share several files
+
+
+def test_ranges_of_documents_ascend_and_share_a_repeated_doc_id():
+    bounds = np.array([token_files.NO_ID, 5, 5, 5, 9])
+    ids = np.array([token_files.NO_ID, 4, *[5] * 400, 6, 9, 10])
+    places = np.sort(np.random.default_rng(1).integers(-(1 << 63), 1 << 63, len(ids)))
+    found = token_files.range_of(ids, places, bounds)
+    assert found[[0, 1, -3, -2, -1]].tolist() == [0, 1, 4, 4, 5]
+    assert (np.diff(found) >= 0).all() and min(Counter(found[2:-3].tolist()).values()) > 90 and set(found[2:-3]) == {1, 2, 3}
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_encoded_as_in_their_text_with_a_small_memory(name):
+    import pyarrow as pa
+
+    definition = vocabulary_file(name).decode()
+    whole, own = Tokenizer.from_str(definition), word_tokens.WordEncoder(definition, most=60)
+    whole.encode_special_tokens = True
+    ends = ["", ".", "...", ",\"", "'s.", "'.'", "!s", "\u0301.", "\u2019.", ".\u0338", "<|endoftext|>", "='ll", "_", "#$%"]
+    for k in range(30):
+        words = [f"{stem}{end}" for stem in ("often", f"Éa{k}", f"ж{k}b", f"{k}", f"漢{k}字", "Σ", "") for end in ends]
+        texts = [" ".join(words), "\n".join(words[::-1]), None, "  ".join(words)]
+        ids, bounds = own.encode(pa.array(texts))
+        assert [ids[a:z].tolist() for a, z in zip(bounds, bounds[1:])] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+        # What every column has stays, and the memory holds little more than the words of the last one.
+        assert "often" in own.known and len(own.known) <= 60 + len(set(" ".join(words).split(" "))) * 4
+
+
 @pytest.mark.parametrize("bits", [1, 5, 15, 16, 17])
 def test_packed_bits_are_read_from_any_place(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1000).astype(np.uint32)
