@@ -1,6 +1,7 @@
 """Fits against NumPy written from the definitions, on made-up seeded data."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -223,3 +224,51 @@ def test_in_task_fit_holds_its_rows_in_little_memory(spark):
     states = logistic.new_states([KernelModel(0, (1,), weights=np.zeros(3))], lambda m: 0.1)
     (s,) = logistic.iterate(rows, states, ["dataset_id"], None, lambda m: 1, held, False)
     assert s.n_rows == 1_200_000 and s.weights[0] < 400
+
+
+def test_update_in_a_task_needs_little_memory_beside_the_rows(spark):
+    rows = spark.range(300_000).selectExpr("1L AS dataset_id", "array(id / 7D, 1D) AS features", "cast(id % 2 AS int) AS label")
+
+    def needed(state, vec):  # the second update's memory in MB, in place of new weights
+        if state.updates == 0:
+            tracemalloc.start()
+            return np.ones(3)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return np.full(3, peak / 1e6)
+
+    states = logistic.new_states([KernelModel(0, (1,), weights=np.zeros(3))], lambda m: 0.1)
+    (s,) = logistic.iterate(rows, states, ["dataset_id"], None, lambda m: 2, needed, True)
+    assert s.n_rows == 300_000 and 0 < s.weights[0] < 3
+
+
+def test_fits_do_not_depend_on_how_rows_are_cut(spark):
+    x, t = _logit_data(33, n=90, d=3)
+    df = _rows(spark, {1: (x, t)}, parts=2)
+
+    def fit(in_task):
+        models = [KernelModel(i, (1,), limit=lim, weights=np.zeros(4), bias=bias) for i, (lim, bias) in enumerate([(None, 1.0), (40, 30.0), (5, 1.0)])]
+        return logistic.fit_newton(df, models, ["dataset_id"], rank_col="rank", in_task=in_task)
+
+    whole = fit(True)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "16")
+    try:
+        cut = [fit(True), fit(False)]
+    finally:
+        spark.conf.set(name, before)
+    for fits in cut:
+        for a, b in zip(whole, fits, strict=True):
+            assert np.allclose(a.weights, b.weights, atol=1e-9) and (a.n_rows, a.updates) == (b.n_rows, b.updates)
+
+
+def test_wide_rows_are_summed_in_pieces(spark):
+    x, t = _logit_data(34, n=9000, d=30)
+    assert 9000 * 31 > kernels.DESIGN_VALUES
+    w = np.full(31, 0.01)
+    models = [KernelModel(0, (1,), weights=w), KernelModel(1, (1,), limit=8500, weights=w)]
+    sums = kernels.logistic_sums(_rows(spark, {1: (x, t)}, parts=1), models, ["dataset_id"], "rank")
+    design = np.hstack([x, np.ones((9000, 1))])
+    for m, n in zip(models, (9000, 8500), strict=True):
+        assert np.allclose(sums[m.idx], kernels.design_sums(design[:n], t[:n], w, True), rtol=1e-9, atol=1e-6)
